@@ -29,6 +29,10 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.checkpoint.dir", work)
                .config("spark.driver.memory", "8g")
+               # Small test tables: keep adaptive coalescing from funnelling many
+               # tiny partitioned writes into one task, and skip local .crc files.
+               .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
+               .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session
