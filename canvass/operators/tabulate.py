@@ -131,6 +131,13 @@ def level_stats(levels: DataFrame) -> DataFrame:
         "_order").orderBy("_order").drop("_order")
 
 
+def level_stats_order(stats: DataFrame) -> DataFrame:
+    """Recorded per-level stats in level order, national first."""
+    order = F.array_position(F.array(*[F.lit(lv) for lv in LEVELS]), F.col("level"))
+    return stats.orderBy(order).select("level", "row_count", "total_votes",
+                                       "total_over_votes", "total_under_votes")
+
+
 def sample_rows(df: DataFrame, n: int, seed: int, id_cols: list[str],
                 buckets: int = 1 << 16) -> DataFrame:
     """Exactly ``min(n, N)`` rows of ``df``, the same for the same n, seed and input.

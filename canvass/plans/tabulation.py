@@ -74,7 +74,12 @@ def all_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def level_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tb.level_stats(all_levels(spark, tables_dir))
+    """Row count and grand totals per level, as recorded when the levels were written."""
+    path = levels_path(spark, tables_dir)
+    recorded = lv.read_level_stats(spark, path)
+    if recorded is None:
+        return tb.level_stats(lv.read_levels(spark, path))
+    return tb.level_stats_order(recorded)
 
 
 def sampled_tabulation(spark: SparkSession, tables_dir: str, n: int = 100_000,

@@ -10,7 +10,7 @@ so codes keep their leading zeros (partition inference would read
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,19 +33,56 @@ def check_level(level: str) -> str:
     return level
 
 
+STATS_DIR = "_level_stats"
+
+
+def _stats_metrics() -> list:
+    """Per-level row count and sums, as plain aggregates usable by ``observe``."""
+    out = []
+    for lvl in LEVELS:
+        here = F.col("level") == lvl
+        out.append(F.count_if(here).alias(f"{lvl}|row_count"))
+        for c in ["total_votes", "total_over_votes", "total_under_votes"]:
+            out.append(F.coalesce(F.sum(F.when(here, F.col(c))), F.lit(0)).cast("bigint")
+                       .alias(f"{lvl}|{c}"))
+    return out
+
+
 def write_levels(levels: DataFrame, base: str) -> None:
-    """Replace everything under ``base`` with the six levels.
+    """Replace everything under ``base`` with the six levels, and record their stats.
 
     Static overwrite removes earlier output first, so no stale contest
     survives. The ``rebalance`` hint lets adaptive execution split the huge
     nationwide contests across tasks and merge the many small local ones;
     rows are sorted by area within files so readers can skip row groups.
+    Row counts and grand totals per level are observed while the rows are
+    written (no second pass) and saved under ``_level_stats``.
     """
-    (levels.select(*LEVEL_COLUMNS)
+    spark = levels.sparkSession
+    obs = Observation("level_stats")
+    (levels.select(*LEVEL_COLUMNS).observe(obs, *_stats_metrics())
      .hint("rebalance", "level", "contest_code")
      .sortWithinPartitions("level", "contest_code", *GEO)
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("level", "contest_code").parquet(base))
+    got = obs.get
+    rows = [(lvl, int(got[f"{lvl}|row_count"]), int(got[f"{lvl}|total_votes"]),
+             int(got[f"{lvl}|total_over_votes"]), int(got[f"{lvl}|total_under_votes"]))
+            for lvl in LEVELS]
+    (spark.createDataFrame(rows, STATS_SCHEMA).coalesce(1)
+     .write.mode("overwrite").parquet(f"{base}/{STATS_DIR}"))
+
+
+STATS_SCHEMA = ("level string, row_count bigint, total_votes bigint, "
+                "total_over_votes bigint, total_under_votes bigint")
+
+
+def read_level_stats(spark: SparkSession, base: str) -> DataFrame | None:
+    """Stats recorded when the levels under ``base`` were written, if any."""
+    try:
+        return spark.read.schema(STATS_SCHEMA).parquet(f"{base}/{STATS_DIR}")
+    except AnalysisException:
+        return None
 
 
 def read_level(spark: SparkSession, base: str, level: str) -> DataFrame:

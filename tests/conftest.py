@@ -33,6 +33,7 @@ def spark():
                # tiny partitioned writes into one task, and skip local .crc files.
                .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
                .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+               .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "16")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session
