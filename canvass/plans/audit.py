@@ -11,7 +11,7 @@ from canvass.operators import audit as au
 from canvass.operators import receipts as rc
 from canvass.operators.dimensions import ballot_positions
 from canvass.plans.tabulation import level, precinct_tally
-from canvass.session import store_root
+from canvass.session import store_root, work_dir
 from canvass.sources.tables import read_table
 
 
@@ -26,7 +26,8 @@ class AuditInputs:
     official: DataFrame
 
 
-def audit_inputs(spark: SparkSession, tables_dir: str, grain: str = "pollplace") -> AuditInputs:
+def audit_inputs(spark: SparkSession, tables_dir: str, grain: str = "pollplace",
+                 materialize: bool = True) -> AuditInputs:
     """Parse, locate and resolve every scan; fetch official entries at ``grain``.
 
     ``pollplace`` compares a receipt with its machine's whole polling place;
@@ -46,6 +47,14 @@ def audit_inputs(spark: SparkSession, tables_dir: str, grain: str = "pollplace")
                                             precinct_tally(spark, tables_dir))
     else:
         raise ValueError(f"unknown grain {grain!r}")
+    if materialize:
+        # The parsed contests and the official entries feed several joins each;
+        # checkpointing them (to the shared checkpoint folder) computes each once
+        # and cuts the lineage back to the level scan.
+        work_dir(spark)
+        contests = contests.checkpoint()
+        official = official.checkpoint()
+        resolved = au.resolve_positions(contests, positions)
     return AuditInputs(scans, detected, located, contests, resolved, official)
 
 
@@ -55,7 +64,7 @@ def locate_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def official_for_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit_inputs(spark, tables_dir).official
+    return audit_inputs(spark, tables_dir, materialize=False).official
 
 
 def resolve_positions(spark: SparkSession, tables_dir: str) -> DataFrame:

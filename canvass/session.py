@@ -26,7 +26,10 @@ def work_dir(spark: SparkSession) -> str:
     """
     d = spark.conf.get(CHECKPOINT_CONF, None)
     if d:
-        return d.rstrip("/")
+        d = d.rstrip("/")
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(f"{d}/rdd-checkpoints")
+        return d
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder for this cluster")
