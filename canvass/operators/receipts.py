@@ -140,6 +140,11 @@ def receipt_metadata(scans: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- tallies
 
+def _all_digits(c: Column) -> Column:
+    """True for non-empty text made only of ASCII digits (no regular expression)."""
+    return (F.length(c) > 0) & (F.translate(c, "0123456789", "") == "")
+
+
 def _tally_fields(raw: Column) -> Column:
     """Struct of a parsed tally (code, label, entries), or NULL when not a tally."""
     t = trim_ws(raw)
@@ -157,12 +162,15 @@ def _tally_fields(raw: Column) -> Column:
         halves = F.split(e, "=", -1)
         pos = F.get(halves, 0)
         votes_text = F.get(halves, 1)
-        votes = F.when(votes_text.rlike("^" + WS_CLASS + "*[0-9]+" + WS_CLASS + "*$"),
-                       trim_ws(votes_text).try_cast("bigint"))
+        # Plain digits are the common case and need no regular expression.
+        votes = (F.when(_all_digits(votes_text), votes_text.try_cast("bigint"))
+                 .when(votes_text.rlike("^" + WS_CLASS + "*[0-9]+" + WS_CLASS + "*$"),
+                       trim_ws(votes_text).try_cast("bigint")))
+        position = F.when(_all_digits(pos), pos.try_cast("int")).otherwise(leading_int(pos))
         return F.struct(F.concat(F.lit("Position "), pos).alias("candidate"),
                         F.lit("").alias("party"),
                         F.coalesce(votes, F.lit(0)).cast("bigint").alias("votes"),
-                        leading_int(pos).alias("position"))
+                        position.alias("position"))
 
     entries = F.filter(F.transform(F.split(F.regexp_extract(data, TALLY_DATA_RE, 2), r"\|", -1),
                                    entry),
