@@ -1,9 +1,10 @@
 """Tabulation: precinct tallies and totals at six geographic levels.
 
-The feed is joined once to the precinct directory and aggregated once with
-grouping sets, so the six levels come out of a single shuffle. Partial
-(map-side) aggregation runs before the shuffle, which keeps the two
-nationwide contests, present in every precinct, from piling onto one task.
+The feed is joined once to the precinct directory, summed at the finest
+(polling-place) grain, and that aggregate is expanded into all six levels
+with grouping sets. Partial (map-side) aggregation runs before each shuffle,
+which keeps the two nationwide contests, present in every precinct, from
+piling onto one task.
 """
 
 from __future__ import annotations
@@ -107,10 +108,29 @@ def rollup_levels(joined: DataFrame) -> DataFrame:
     return agg.select(level.alias("level"), *LEVEL_COLUMNS[1:])
 
 
+def pollplace_totals(joined: DataFrame) -> DataFrame:
+    """Sums at the finest grain (contest, candidate, party and all five areas).
+
+    Sums of sums are the same sums (NULL only when every input is NULL), so the
+    coarser levels can be derived from this smaller table.
+    """
+    return joined.groupBy(*KEY, *GEO).agg(
+        F.sum("votes_amount").alias("votes_amount"),
+        F.sum("over_votes").alias("over_votes"),
+        F.sum("under_votes").alias("under_votes"))
+
+
 def tabulate_all_levels(results: DataFrame, precincts: DataFrame,
                         broadcast_max_rows: int | None = None) -> DataFrame:
-    """Six-level totals of the feed joined to the directory (see ``rollup_levels``)."""
-    return rollup_levels(attach_geography(results, precincts, broadcast_max_rows))
+    """Six-level totals of the feed joined to the directory.
+
+    The joined rows are first summed at the polling-place grain (partial
+    aggregation map-side, one shuffle), then ``rollup_levels`` expands that
+    smaller table into the six levels (a second, smaller shuffle). Measured
+    faster than expanding every feed row six times.
+    """
+    joined = attach_geography(results, precincts, broadcast_max_rows)
+    return rollup_levels(pollplace_totals(joined))
 
 
 def level_stats(levels: DataFrame) -> DataFrame:

@@ -118,7 +118,15 @@ def record_scan_audits(spark: SparkSession, tables_dir: str, log_path: str | Non
                               disc)
     rows = au.audit_records(a.scans, records)
     log_path = log_path or f"{store_root(spark, tables_dir)}/scan_audit_log"
-    return au.append_scan_records(rows, log_path, run_id or uuid.uuid4().hex)
+    back = au.append_scan_records(rows, log_path, run_id or uuid.uuid4().hex)
+    return back.select(*AUDIT_COLUMNS)
+
+
+# Flat columns of an audit record; the nested receipt, official and
+# discrepancy lists stay in the stored log.
+AUDIT_COLUMNS = ["id", "scan_id", "precinct_id", "region", "province", "municipality", "barangay",
+                 "qr_raw_1", "qr_raw_2", "qr_raw_3", "has_discrepancy", "discrepancies",
+                 "scanned_by", "scanned_at"]
 
 
 def scan_history(spark: SparkSession, tables_dir: str, limit: object = 50) -> DataFrame:

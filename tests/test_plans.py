@@ -23,14 +23,14 @@ def plan(df) -> str:
     return out.getvalue()
 
 
-def test_six_levels_one_shuffle_with_broadcast_directory(spark):
+def test_six_levels_two_shuffles_with_broadcast_directory(spark):
     base = data_dir("sf0.001")
     p = plan(tb.tabulate_all_levels(read_table(spark, base, "vote_returns"),
                                     read_table(spark, base, "precincts")))
     assert "BroadcastHashJoin LeftOuter" in p
     assert "Expand" in p
     tree = p.split("\n\n")[0]
-    assert tree.count("- Exchange (") == 1 and tree.count("BroadcastExchange (") == 1
+    assert tree.count("- Exchange (") == 2 and tree.count("BroadcastExchange (") == 1
     assert "ReadSchema: struct<precinct_code:string,contest_code:string,candidate_name:string," \
            "party_code:string,votes_amount:int,under_votes:int,over_votes:int>" in p
 
