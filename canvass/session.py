@@ -40,9 +40,14 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def store_root(spark: SparkSession, tables_dir: str) -> str:
-    """Folder under the working folder that holds everything derived from ``tables_dir``."""
+    """Folder under the working folder that holds everything derived from ``tables_dir``.
+
+    Keyed by the library version too, so a store laid out by another version
+    is never read back.
+    """
+    from canvass import __version__
     key = hashlib.sha256(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
-    return f"{work_dir(spark)}/canvass-store/{key}"
+    return f"{work_dir(spark)}/canvass-store/{__version__}/{key}"
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
