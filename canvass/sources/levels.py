@@ -9,6 +9,8 @@ so codes keep their leading zeros (partition inference would read
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,28 @@ PRECINCT_TALLY = T.StructType([
 ])
 
 
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def _listing_sized_to_cluster(spark: SparkSession):
+    """List a many-folder dataset with at most one task per core.
+
+    The file index is built when the read is declared, so the setting only
+    needs to hold for that call. Without it Spark may start up to 10,000
+    listing tasks for the contest folders, each paying task start-up.
+    """
+    old = spark.conf.get(LISTING_PARALLELISM, None)
+    spark.conf.set(LISTING_PARALLELISM, str(max(1, spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(LISTING_PARALLELISM)
+        else:
+            spark.conf.set(LISTING_PARALLELISM, old)
+
+
 def check_level(level: str) -> str:
     if level not in LEVELS:
         raise ValueError(f"unknown level {level!r}; expected one of {LEVELS}")
@@ -90,7 +114,8 @@ def read_level(spark: SparkSession, base: str, level: str) -> DataFrame:
     check_level(level)
     path = f"{base}/level={level}"
     try:
-        df = spark.read.schema(LEVEL_TABLE).option("basePath", path).parquet(path)
+        with _listing_sized_to_cluster(spark):
+            df = spark.read.schema(LEVEL_TABLE).option("basePath", path).parquet(path)
     except AnalysisException:
         # An empty tabulation writes no folder for the level.
         df = spark.createDataFrame([], LEVEL_TABLE)
@@ -102,7 +127,8 @@ def read_levels(spark: SparkSession, base: str) -> DataFrame:
     """All six levels as one frame with a ``level`` column."""
     schema = T.StructType(LEVEL_TABLE.fields + [T.StructField("level", T.StringType())])
     try:
-        return spark.read.schema(schema).parquet(base).select(*LEVEL_COLUMNS)
+        with _listing_sized_to_cluster(spark):
+            return spark.read.schema(schema).parquet(base).select(*LEVEL_COLUMNS)
     except AnalysisException:
         return empty_levels(spark)
 
@@ -119,7 +145,8 @@ def write_precinct_tally(tally: DataFrame, path: str) -> list[str]:
 
 def read_precinct_tally(spark: SparkSession, path: str) -> DataFrame:
     try:
-        df = spark.read.schema(PRECINCT_TALLY).parquet(path)
+        with _listing_sized_to_cluster(spark):
+            df = spark.read.schema(PRECINCT_TALLY).parquet(path)
     except AnalysisException:
         df = spark.createDataFrame([], PRECINCT_TALLY)
     return (df
