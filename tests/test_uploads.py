@@ -1,0 +1,41 @@
+"""Upload checks over a folder of small made-up CSV files."""
+
+from __future__ import annotations
+
+import hashlib
+import os
+import tempfile
+
+from canvass.operators import integrity as ig
+
+
+def _write(root, name, text):
+    path = os.path.join(root, name)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w") as f:
+        f.write(text)
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_headers_and_checksums(spark):
+    root = tempfile.mkdtemp()
+    good = ('"PRECINCT_CODE","CONTEST_CODE","CANDIDATE_NAME","PARTY_CODE","VOTES_AMOUNT",'
+            '"UNDER_VOTES","OVER_VOTES"\n"1","2","A","","5","0","0"\n')
+    bad = '"PRECINCT_CODE","CONTEST_CODE"\n"1","2"\n'
+    h_good = _write(root, "a/good.csv", good)
+    _write(root, "a/bad.csv", bad)
+    _write(root, "b/empty.csv", "")
+    heads = {r["file"]: r for r in ig.check_headers(spark, root).collect()}
+    assert heads["a/good.csv"]["accepted"]
+    assert sorted(heads["a/bad.csv"]["missing_columns"]) == [
+        "candidate_name", "over_votes", "party_code", "under_votes", "votes_amount"]
+    assert not heads["b/empty.csv"]["accepted"]
+    manifest = spark.createDataFrame(
+        [("a/good.csv", h_good.upper()), ("a/bad.csv", "00" * 32), ("c/gone.csv", "11" * 32),
+         ("b/empty.csv", None)], "file string, declared_sha256 string")
+    status = {r["file"]: r["status"] for r in ig.verify_checksums(spark, root, manifest).collect()}
+    assert status == {"a/good.csv": "verified", "a/bad.csv": "mismatch", "c/gone.csv": "missing",
+                      "b/empty.csv": "unverified"}
+    capped = {r["file"]: r["status"]
+              for r in ig.verify_checksums(spark, root, manifest, max_bytes=10).collect()}
+    assert capped["a/good.csv"] == "unverified"
