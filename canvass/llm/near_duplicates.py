@@ -1,19 +1,20 @@
 """Near-duplicate documents by similarity sketches, confirmed on whole shingle sets.
 
 A document's set holds its distinct runs of five words. Fast similarity
-sketching fills 128 bins per set: in each round every element is thrown into
+sketching fills 384 bins per set: in each round every element is thrown into
 one hashed bin, and a bin keeps the earliest round's smallest hash; from round
-128 on, round by round, every element goes to one fixed bin, so that each bin
+384 on, round by round, every element goes to one fixed bin, so that each bin
 fills for certain. Two sets agree in a bin with a chance equal to their Jaccard
-similarity, concentrated like independent samples. Bands of four bins propose
+similarity, concentrated like independent samples. Bands of six bins propose
 candidates (a pair at similarity 0.75 is missed with a chance under 1e-5), and
 a pair is linked only if its full sets confirm it.
 
-Groups of any size stay cheap. Equal sets are one class. Large buckets are
-searched from one leader per round, and members that already share a component
-are not compared again; a bucket is done when all its members are connected or
-every pair across components was compared. So no link between components is
-lost, and no bucket's pairs are ever all listed.
+Groups of any size stay cheap. Equal sets are one class. Each bucket is first
+compared with its smallest document only, which joins large groups of near
+copies. Overlapping buckets then form a family, whose documents are dealt into
+blocks; a task compares the sketches of two blocks, and two blocks of one
+component never meet. So every candidate across components is judged, and no
+group's pairs are ever listed.
 """
 
 from __future__ import annotations
@@ -30,14 +31,17 @@ from canvass.llm.words import hash_windows, hash_words, mix, row_bounds, slices
 from canvass.llm.work_tables import WorkTables
 
 SHINGLE_WORDS = 5
-BINS = 128
-BAND_BINS = 4
+BINS = 384
+BAND_BINS = 6
 SIMILARITY_PERCENT = 75
-# Buckets up to this many classes compare each with each: at most so many comparisons per class.
-SMALL_BUCKET = 16
+# Pairs whose sketches agree in fewer bins are not compared in full. At similarity 0.75 the
+# share of equal bins stays above this with a chance of all but 1e-6.
+LEAST_EQUAL_BINS = int(0.64 * BINS)
+BLOCK_CLASSES = 256
 
 _SEEDS = mix(np.arange(1, 2 * BINS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-_HASH_BITS = np.uint64(56)
+# A bin holds the round in its upper bits and the hash below.
+_HASH_BITS = np.uint64(54)
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -60,16 +64,17 @@ def sketch(elements: np.ndarray) -> np.ndarray:
     """The fast similarity sketch of a non-empty set of 64-bit hashes."""
     bins = np.full(BINS, _EMPTY)
     # So many rounds at once usually fill every bin; later rounds never replace earlier ones.
-    step = max(1, 900 // len(elements))
+    step = max(1, 3000 // len(elements))
     for first in range(0, BINS, step):
         rounds = np.arange(first, min(first + step, BINS), dtype=np.uint64)
         thrown = mix(elements[None, :] ^ _SEEDS[rounds][:, None])
-        value = (thrown >> np.uint64(8)) | (rounds << _HASH_BITS)[:, None]
-        np.minimum.at(bins, (thrown & np.uint64(BINS - 1)).ravel().astype(np.int64), value.ravel())
+        value = (thrown >> (np.uint64(64) - _HASH_BITS)) | (rounds << _HASH_BITS)[:, None]
+        np.minimum.at(bins, (thrown % np.uint64(BINS)).ravel().astype(np.int64), value.ravel())
         if bins.max() != _EMPTY:
             return bins
     for b in np.flatnonzero(bins == _EMPTY):
-        bins[b] = (mix(elements ^ _SEEDS[BINS + b]).min() >> np.uint64(8)) | np.uint64(BINS) << _HASH_BITS
+        least = mix(elements ^ _SEEDS[BINS + b]).min()
+        bins[b] = (least >> (np.uint64(64) - _HASH_BITS)) | np.uint64(BINS) << _HASH_BITS
     return bins
 
 
@@ -86,13 +91,15 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for part in slices(batch, "text"):
             sets = shingle_sets(part.column("text"))
+            bins = [sketch(s) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_pydict({
                 "id": part.column("id"),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "set_key": pa.array([hashlib.blake2b(s, digest_size=16).digest() if len(s) else None
                                      for s in sets], pa.binary()),
-                "bands": pa.array([band_keys(sketch(s)) if len(s) else None for s in sets],
-                                  pa.list_(pa.int64())),
+                "bands": pa.array([band_keys(b) if b is not None else None for b in bins], pa.list_(pa.int64())),
+                # Eight bits of a bin tell different values apart all but once in 256 times.
+                "bins": pa.array([b.astype(np.uint8).tobytes() if b is not None else None for b in bins], pa.binary()),
             })
 
 
@@ -137,37 +144,62 @@ def connected_components(links: DataFrame, tables: WorkTables) -> DataFrame:
         state = now
 
 
-def _open_buckets(members: DataFrame, width: int) -> DataFrame:
-    """Members of buckets that still hold several components, with the bucket's leader.
-
-    The leader belongs to the component with the fewest members in the bucket,
-    so that a few strays beside one large group are settled first.
-    """
-    parts = members.groupBy("band", "component").agg(F.count("*").alias("n"), F.min("node").alias("node"))
-    buckets = (parts.groupBy("band")
-               .agg(F.count("*").alias("parts"), F.sum("n").alias("n"),
-                    F.min(F.struct("n", "node")).alias("first"))
-               .where("parts > 1")
-               .select("band", (F.col("n") <= width).alias("is_small"), F.col("first.node").alias("leader")))
-    return members.join(buckets, "band")
+def _bins(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BINS)
 
 
-def _pairs(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different components worth comparing in full.
-
-    Sizes must allow the similarity, and a second band must agree: linked sets
-    share fewer than two of the 32 bands with a chance under 1e-4.
+def _alike_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of pairs with both sketches, those that may be linked."""
+    for batch in batches:
+        if batch.num_rows:
+            equal = (_bins(batch.column("bins_a")) == _bins(batch.column("bins_b"))).sum(axis=1)
+            yield batch.select(["a", "b"]).filter(pa.array(equal >= LEAST_EQUAL_BINS))
+
+
+def _alike_across(table: pa.Table) -> pa.Table:
+    """Pairs of two blocks (or within one) that may be linked and are in different components."""
+    table = table.combine_chunks()
+    node, component, size, side = (table.column(c).to_numpy() for c in ("node", "component", "size", "side"))
+    bins = _bins(table.column("bins"))
+    left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
+    found_a, found_b = [], []
+    for i in left:
+        others = right[(component[right] != component[i]) & (node[right] > node[i] if side[i] == 2 else True)]
+        others = others[100 * np.minimum(size[others], size[i]) >= SIMILARITY_PERCENT * np.maximum(size[others], size[i])]
+        alike = others[(bins[others] == bins[i]).sum(axis=1) >= LEAST_EQUAL_BINS]
+        found_a.append(np.minimum(node[i], node[alike]))
+        found_b.append(np.maximum(node[i], node[alike]))
+    return pa.table({"a": np.concatenate([node[:0], *found_a]), "b": np.concatenate([node[:0], *found_b])})
+
+
+def _block_candidates(classes: DataFrame, families: DataFrame, components: DataFrame, tables: WorkTables) -> DataFrame:
+    """Pairs (a, b) of one family and different components whose sketches are alike.
+
+    A component that fills blocks has them to itself; the others share blocks.
     """
-    others = members.select("band", *(F.col(c).alias(f"{c}_b") for c in ("node", "size", "component")))
-    pairs = (members.where("is_small").join(others, "band").where("node < node_b")
-             .unionByName(members.where("NOT is_small AND node = leader").join(others, "band"))
-             .where("component != component_b")
-             .where(f"100 * least(size, size_b) >= {SIMILARITY_PERCENT} * greatest(size, size_b)")
-             .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
-             .distinct())
-    bands = [classes.select(F.col("node").alias(c), F.col("bands").alias(f"bands_{c}")) for c in "ab"]
-    return (pairs.join(bands[1], "b").join(bands[0], "a")
-            .where(F.size(F.array_intersect("bands_a", "bands_b")) > 1).select("a", "b"))
+    members = (families.withColumnRenamed("component", "family").join(components, "node", "left")
+               .withColumn("component", F.coalesce("component", "node")))
+    parts = members.groupBy("family", "component").agg(F.count("*").alias("n"))
+    small = (parts.where(F.col("n") < BLOCK_CLASSES).groupBy("family").agg(F.sum("n").alias("shared")))
+    large = F.col("n") >= BLOCK_CLASSES
+    blocks = F.ceil(F.when(large, F.col("n")).otherwise(F.col("shared")) / BLOCK_CLASSES)
+    placed = tables.write(
+        members.join(parts, ["family", "component"]).join(small, "family", "left")
+        .select("family", "node", "component", F.when(large, F.col("component")).otherwise(-1).alias("owner"),
+                F.pmod(F.xxhash64("node"), blocks).alias("block")))
+    every = placed.select("family", "owner", "block").distinct()
+    one, two = F.struct("owner", "block"), F.struct(F.col("owner_b").alias("owner"), F.col("block_b").alias("block"))
+    meetings = (every.join(every.toDF("family", "owner_b", "block_b"), "family")
+                .where((one <= two) & ((F.col("owner") != F.col("owner_b")) | (F.col("owner") == -1)))
+                .select("family", one.alias("one"), two.alias("two")))
+    # Side 2 marks a block that meets itself.
+    sides = (meetings.select("family", "one", "two", F.explode(F.when(
+        F.col("one") == F.col("two"), F.array(F.lit(2))).otherwise(F.array(F.lit(0), F.lit(1)))).alias("side"))
+        .withColumn("own", F.when(F.col("side") == 1, F.col("two")).otherwise(F.col("one")))
+        .select("family", "side", "own.owner", "own.block", F.xxhash64("family", "one", "two").alias("meeting")))
+    return (placed.join(sides, ["family", "owner", "block"]).join(classes.select("node", "size", "bins"), "node")
+            .select("meeting", "side", "node", "component", "size", "bins")
+            .groupBy("meeting").applyInArrow(_alike_across, "a long, b long"))
 
 
 def link_components(documents: DataFrame, id_column: str = "doc_id",
@@ -185,45 +217,30 @@ def link_components(documents: DataFrame, id_column: str = "doc_id",
     """
     tables = WorkTables(documents.sparkSession)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    by_id = texts.where("id IS NOT NULL")
     sketches = tables.write(texts.mapInArrow(
-        _sketch_batches, "id long, n_shingles long, set_key binary, bands array<long>"))
+        _sketch_batches, "id long, n_shingles long, set_key binary, bands array<long>, bins binary"))
     classes = tables.write(
         sketches.where("id IS NOT NULL AND set_key IS NOT NULL").groupBy("set_key")
-        .agg(F.min("id").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")))
-    spread = classes.select("node", "size", F.explode("bands").alias("band"))
-    shared = spread.groupBy("band").count().where("count > 1").select("band")
-    members = tables.write(spread.join(shared, "band"))
-    links = tables.write(members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0))
-    components = links.toDF("node", "component")
-
-    width = SMALL_BUCKET
-    while True:
-        placed = (members.join(components, "node", "left")
-                  .withColumn("component", F.coalesce("component", "node")))
-        placed = tables.write(_open_buckets(placed, width))
-        tables.drop(members)
-        if placed.isEmpty():
-            break
-        pairs = tables.write(_pairs(placed, classes))
-        by_id = texts.where("id IS NOT NULL")
-        linked = tables.write(
+        .agg(F.min("id").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"),
+             F.first("bins").alias("bins")))
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        return tables.write(
             pairs.join(by_id.toDF("b", "text_b"), "b").join(by_id.toDF("a", "text_a"), "a")
             .mapInArrow(_confirm_batches, "a long, b long, linked boolean").where("linked").select("a", "b"))
-        if not linked.isEmpty():
-            links = links.unionByName(linked)
-            components = connected_components(links, tables)
-        # Small buckets are done, and a leader has met every other component of its bucket.
-        members = placed.where("NOT is_small AND node != leader").select("band", "node", "size")
-        if width == SMALL_BUCKET:
-            # What stays open shares a passage rather than most of its text: a second band parts it.
-            members = (members.join(classes.select("node", "bands"), "node")
-                       .select("node", "size", "band", F.explode("bands").alias("other"))
-                       .where("band != other")
-                       .select("node", "size", F.xxhash64(F.least("band", "other"), F.greatest("band", "other"))
-                               .alias("band")).distinct())
-        members = tables.write(members)
-        tables.drop(placed, pairs)
-        width *= 4
+
+    spread = classes.select("node", F.explode("bands").alias("band"))
+    leaders = spread.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
+    near = tables.write(spread.join(leaders, "band").where("a != node").select("a", F.col("node").alias("b")).distinct())
+    bins = [classes.select(F.col("node").alias(c), F.col("bins").alias(f"bins_{c}")) for c in "ab"]
+    links = confirm(near.join(bins[1], "b").join(bins[0], "a").mapInArrow(_alike_batches, "a long, b long"))
+    components = connected_components(links, tables)
+    families = connected_components(near, tables)
+    # Each smallest member stands for itself in the tables of components.
+    families = families.unionByName(families.select(F.col("component").alias("node"), "component").distinct())
+    more = confirm(_block_candidates(classes, families, components, tables).distinct())
+    components = connected_components(links.unionByName(more), tables)
 
     places = classes.select("set_key", "node").join(components, "node", "left")
     places = places.select("set_key", F.coalesce("component", "node").alias("component"))
