@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.llm import (bpe, decontamination, language_id, line_rules, lm_scoring, near_duplicates, secret_scan,
-                         sharding)
+from canvass.llm import (bpe, decontamination, language_id, licences, line_rules, lm_scoring, near_duplicates,
+                         quality_model, secret_scan, sharding)
 from canvass.sources.tables import table_path
 
 SHARDS = 40
@@ -35,6 +35,24 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def classify_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge every document by its perplexity under a model of the texts labelled good and not toxic."""
+    trusted = _table(spark, tables_dir, "labels").where("quality = 1 AND toxic = 0")
+    judged = quality_model.judge_quality(_table(spark, tables_dir, "documents"), trusted)
+    return judged.withColumnRenamed("id", "doc_id")
+
+
+def find_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name the licences that each document's paragraphs declare."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    notices = (licences.scan_licences(documents).groupBy(F.col("id").alias("doc_id"))
+               .agg(F.count("*").alias("n_notices"), F.array_sort(F.collect_set("family")).alias("families"),
+                    F.min("paragraph").alias("first_paragraph")))
+    return (documents.select("doc_id").join(notices, "doc_id", "left")
+            .select("doc_id", F.coalesce("n_notices", F.lit(0)).alias("n_notices"),
+                    F.coalesce(F.array_join("families", ","), F.lit("")).alias("families"), "first_paragraph"))
+
+
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document with a bigram model of the documents outside the held-out fold."""
     documents = _table(spark, tables_dir, "documents")
