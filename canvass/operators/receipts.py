@@ -190,23 +190,15 @@ def parse_tally_payloads(scans: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- legacy JSON
 
-_JSON_SCALAR_RE = (r'^(-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?'
-                   r'|"([^"\\]|\\.)*"|true|false|null)$')
-
-
 def _valid_json(raw: Column) -> Column:
     """Parsed variant of the payload, NULL when it is not valid JSON.
 
-    ``try_parse_json`` stops after the first complete value; requiring the
-    trimmed text to close the value it opened rejects trailing junk.
+    ``try_parse_json`` stops after the first complete value. Text that also
+    parses as the only element of an array and as the value of an object holds
+    one value and nothing after it.
     """
-    v = F.try_parse_json(raw)
-    t = trim_ws(raw)
-    kind = F.schema_of_variant(v)
-    closes = (F.when(kind.startswith("OBJECT"), t.startswith("{") & t.endswith("}"))
-              .when(kind.startswith("ARRAY"), t.startswith("[") & t.endswith("]"))
-              .otherwise(t.rlike(_JSON_SCALAR_RE)))
-    return F.when(v.isNotNull() & closes, v)
+    wrapped = [F.try_parse_json(F.concat(F.lit(a), raw, F.lit(b))) for a, b in (("[", "]"), ('{"v":', "}"))]
+    return F.when(wrapped[0].isNotNull() & wrapped[1].isNotNull(), F.try_parse_json(raw))
 
 
 def _field(v: Column, name: str) -> Column:
@@ -301,6 +293,8 @@ def _raw_contest(raw: Column) -> list[Column]:
 
 
 def _json_stage(scans: DataFrame) -> DataFrame:
+    # Of repeated keys in an object the last one counts, as in other JSON readers.
+    scans.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return _non_tally(scans).withColumn("j", _json_items(F.col("raw")))
 
 
@@ -329,6 +323,8 @@ def parse_receipts(scans: DataFrame) -> DataFrame:
     when an item fails), then RAW. ``item`` numbers the contests of a payload
     from 1 in the order found.
     """
+    # Of repeated keys in an object the last one counts, as in other JSON readers.
+    scans.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     p = (payloads(scans)
          .withColumn("m", _metadata_fields(F.col("raw")))
          .where(F.col("m").isNull())

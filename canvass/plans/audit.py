@@ -70,7 +70,7 @@ def official_for_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resolve_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     scans = read_table(spark, tables_dir, "receipt_scans")
     positions = ballot_positions(read_table(spark, tables_dir, "candidates"))
-    return au.resolve_positions(rc.parse_receipts(scans), positions)
+    return au.resolve_positions(rc.parse_receipts(scans), positions).drop("contest_name")
 
 
 def find_discrepancies(spark: SparkSession, tables_dir: str, grain: str = "pollplace") -> DataFrame:

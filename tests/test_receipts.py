@@ -13,9 +13,9 @@ from canvass.operators import receipts as rc
 from canvass.schemas import RECEIPT_SCANS
 
 PAYLOADS = {
-    1: "NATIONAL\n00399000:1=0|2=0|3=0|4=2|5=2|6=2",
-    2: "12,10120012,HASH1,HASH2,RV=922|CB=3",
-    3: "not-valid-data",
+    1: "NATIONAL\n00391000:2=0|3=0|7=4|8=9",
+    2: "15,20340056,MARK-A,MARK-B,RV=815|CB=4",
+    3: "smudged receipt",
     4: "{}",
     5: "PARTY LIST 1199000:2=7",
     6: "00399000:1=5",
@@ -31,6 +31,9 @@ PAYLOADS = {
     15: '{"contest_code": 5, "candidates": [{"name": "B"}]} junk',
     16: '{"contest_code": "7", "candidates": "oops"}',
     17: "  NATIONAL\n00390000:1=5|2=6\n  ",
+    19: '{"contest_code": 5, "candidates": [{"name": "B"}]} {"x": 1}',
+    20: '{"contest_code": 5, "contest_code": 6, "candidates": [{"name": "B", "votes": 2}]}',
+    21: '{"contest_code": 5, "candidates": [{"name": "B"}]} see [1]}',
     18: "12,00550012,a1b2,C3D4,rv=1|CB=2",
 }
 
@@ -55,9 +58,9 @@ def _contests(df):
 def test_tally_payloads(scans):
     c = _contests(rc.parse_receipts(scans))
     (one,) = c[1]
-    assert one["contest_code"] == "00399000" and one["contest_name"] == "NATIONAL"
+    assert one["contest_code"] == "00391000" and one["contest_name"] == "NATIONAL"
     assert [(e["candidate"], e["votes"], e["position"]) for e in one["candidates"]] == [
-        ("Position 4", 2, 4), ("Position 5", 2, 5), ("Position 6", 2, 6)]
+        ("Position 7", 4, 7), ("Position 8", 9, 8)]
     (five,) = c[5]
     assert (five["contest_code"], five["contest_name"], five["category"]) == (
         "01199000", "PARTY LIST", "Party List")
@@ -76,7 +79,7 @@ def test_tally_payloads(scans):
 def test_raw_and_json_payloads(scans):
     c = _contests(rc.parse_receipts(scans))
     assert [r["contest_code"] for r in c[3]] == ["RAW"]
-    assert c[3][0]["candidates"][0]["candidate"] == "not-valid-data"
+    assert c[3][0]["candidates"][0]["candidate"] == "smudged receipt"
     assert 4 not in c
     assert [r["contest_code"] for r in c[6]] == ["RAW"]
     assert [r["contest_code"] for r in c[11]] == ["RAW"]
@@ -96,7 +99,7 @@ def test_metadata(scans):
     m = {r["scan_id"]: r for r in rc.receipt_metadata(scans).collect()}
     two = m[2]
     assert (two["precinct_id"], two["registered_voters"], two["cast_ballots"],
-            two["remaining_ballots"], two["voter_turnout_pct"]) == ("10120012", 922.0, 3.0, 0.0, 0.0)
+            two["remaining_ballots"], two["voter_turnout_pct"]) == ("20340056", 815.0, 4.0, 0.0, 0.0)
     ten = m[10]
     assert ten["registered_voters"] == 20.0 and ten["voter_turnout_pct"] == 1.5
     assert 11 not in m
@@ -124,8 +127,14 @@ def test_dedupe_and_completeness(scans):
 
 def test_detect_precinct(scans):
     d = {r["scan_id"]: r for r in rc.detect_precinct(scans).collect()}
-    assert (d[2]["precinct_id"], d[2]["detected"]) == ("10120012", True)
+    assert (d[2]["precinct_id"], d[2]["detected"]) == ("20340056", True)
     assert d[11]["precinct_id"] == "20000001"
     assert d[3]["precinct_id"] == "unknown" and d[3]["warning"].startswith("Could not auto-detect")
     assert d[100]["precinct_id"] == "unknown"
     assert (d[101]["precinct_id"], d[101]["detected"], d[101]["warning"]) == ("00550012", False, None)
+
+
+def test_json_payloads_hold_one_value_and_nothing_else(scans):
+    c = _contests(rc.parse_receipts(scans))
+    assert [r["contest_code"] for r in c[19] + c[21]] == ["RAW", "RAW"]
+    assert [r["contest_code"] for r in c[20]] == ["00000006"]
