@@ -23,6 +23,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canvass.llm.columns import schema_with
+
 # The pattern that byte-level tokenizer files of this kind imply.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Longer pieces merge all places of the least pair in one step instead of one place.
@@ -210,7 +212,7 @@ def encode_documents(documents: DataFrame, vocabulary: str, text_column: str = "
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.list_(pa.int32()))],
                                                  names=[*part.schema.names, ids_column])
 
-    return kept.mapInArrow(run, kept.schema.add(ids_column, "array<int>"))
+    return kept.mapInArrow(run, schema_with(kept, f"`{ids_column}` array<int>"))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str, ids_column: str = "token_ids",
@@ -226,7 +228,7 @@ def decode_documents(encoded: DataFrame, vocabulary: str, ids_column: str = "tok
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              names=[*batch.schema.names, text_column])
 
-    return kept.mapInArrow(run, kept.schema.add(text_column, "string"))
+    return kept.mapInArrow(run, schema_with(kept, f"`{text_column}` string"))
 
 
 def ids_digest(ids_column: str) -> F.Column:

@@ -17,6 +17,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from canvass.llm.columns import schema_with
+
 UNDETERMINED = "und"
 SAMPLE_TEXTS = 160
 SAMPLE_CHARS = 800
@@ -88,10 +90,7 @@ def identify_languages(documents: DataFrame, dictionaries: dict[str, bytes], tex
                        pa.array([f[0] != UNDETERMINED and f[1] >= min_margin and f[1] > 0 for f in found], pa.bool_())]
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, *added])
 
-    schema = kept.schema
-    for name, kind in zip(added, ("string", "double", "boolean")):
-        schema = schema.add(name, kind)
-    return kept.mapInArrow(run, schema)
+    return kept.mapInArrow(run, schema_with(kept, "lang_pred string, lang_score double, lang_accepted boolean"))
 
 
 def is_held_out(id_column: Column, folds: int, fold: int) -> Column:

@@ -21,6 +21,8 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
+from canvass.llm.columns import schema_with
+
 KINDS = ("assign", "access", "hex")
 # A compressed layer that unpacks to more than this is read up to here, so that a
 # decompression bomb cannot exhaust a task.
@@ -201,6 +203,5 @@ def scan_secrets(documents: DataFrame, text_column: str = "text") -> DataFrame:
                 [*batch.columns, pa.array(spans, pa.list_(span)), pa.array(texts, pa.string())],
                 names=[*batch.schema.names, *added])
 
-    schema = (kept.schema.add("secrets", "array<struct<start:bigint,end:bigint,kind:string,depth:int>>")
-              .add("redacted_text", "string"))
-    return kept.mapInArrow(run, schema)
+    return kept.mapInArrow(run, schema_with(
+        kept, "secrets array<struct<start:bigint,end:bigint,kind:string,depth:int>>, redacted_text string"))

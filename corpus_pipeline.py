@@ -44,8 +44,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every remaining document, which decode to its text again."""
     vocabulary = bpe.read_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded = bpe.encode_documents(docs.select("doc_id", "lang", "source", "text"), vocabulary)
-    return encoded.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids")
+    encoded = bpe.encode_documents(docs, vocabulary)
+    return encoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids")
 
 
 STAGES = [
