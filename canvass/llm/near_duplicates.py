@@ -103,20 +103,21 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             })
 
 
+def is_linked(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two non-empty sorted shingle sets are similar enough, counted exactly."""
+    both = np.count_nonzero(a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b)
+    return 100 * both >= SIMILARITY_PERCENT * (len(a) + len(b) - both)
+
+
 def _confirm_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text_b"):
             # A leader's text comes in many neighbouring rows: make its set once.
             texts = part.column("text_a").dictionary_encode()
             leaders = shingle_sets(texts.dictionary)
-            linked = []
-            for a, b in zip(texts.indices.to_pylist(), shingle_sets(part.column("text_b"))):
-                a = leaders[a]
-                at = np.searchsorted(a, b)
-                both = np.count_nonzero(a[np.minimum(at, len(a) - 1)] == b)
-                linked.append(100 * both >= SIMILARITY_PERCENT * (len(a) + len(b) - both))
-            yield pa.RecordBatch.from_pydict({
-                "a": part.column("a"), "b": part.column("b"), "linked": pa.array(linked, pa.bool_())})
+            linked = [is_linked(leaders[a], b)
+                      for a, b in zip(texts.indices.to_pylist(), shingle_sets(part.column("text_b")))]
+            yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
 def connected_components(links: DataFrame, tables: WorkTables) -> DataFrame:
@@ -156,24 +157,30 @@ def _alike_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield batch.select(["a", "b"]).filter(pa.array(equal >= LEAST_EQUAL_BINS))
 
 
-def _alike_across(table: pa.Table) -> pa.Table:
-    """Pairs of two blocks (or within one) that may be linked and are in different components."""
+def _linked_across(table: pa.Table) -> pa.Table:
+    """Links between different components of two blocks (or within one).
+
+    Sketches tell which pairs to compare; those are confirmed on the texts at hand.
+    """
     table = table.combine_chunks()
     node, component, size, side = (table.column(c).to_numpy() for c in ("node", "component", "size", "side"))
     bins = _bins(table.column("bins"))
     left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
-    found_a, found_b = [], []
+    pairs = []
     for i in left:
         others = right[(component[right] != component[i]) & (node[right] > node[i] if side[i] == 2 else True)]
         others = others[100 * np.minimum(size[others], size[i]) >= SIMILARITY_PERCENT * np.maximum(size[others], size[i])]
         alike = others[(bins[others] == bins[i]).sum(axis=1) >= LEAST_EQUAL_BINS]
-        found_a.append(np.minimum(node[i], node[alike]))
-        found_b.append(np.maximum(node[i], node[alike]))
-    return pa.table({"a": np.concatenate([node[:0], *found_a]), "b": np.concatenate([node[:0], *found_b])})
+        pairs += [(i, j) for j in alike.tolist()]
+    used = sorted({i for pair in pairs for i in pair})
+    sets = dict(zip(used, shingle_sets(table.column("text").take(pa.array(used, pa.int64())).combine_chunks())))
+    links = [(node[i], node[j]) for i, j in pairs if is_linked(sets[i], sets[j])]
+    return pa.table({"a": pa.array([min(p) for p in links], pa.int64()), "b": pa.array([max(p) for p in links], pa.int64())})
 
 
-def _block_candidates(classes: DataFrame, families: DataFrame, components: DataFrame, tables: WorkTables) -> DataFrame:
-    """Pairs (a, b) of one family and different components whose sketches are alike.
+def _links_by_blocks(classes: DataFrame, texts: DataFrame, families: DataFrame, components: DataFrame,
+                     tables: WorkTables) -> DataFrame:
+    """Links (a, b) between different components of one family.
 
     A component that fills blocks has them to itself; the others share blocks.
     """
@@ -198,8 +205,9 @@ def _block_candidates(classes: DataFrame, families: DataFrame, components: DataF
         .withColumn("own", F.when(F.col("side") == 1, F.col("two")).otherwise(F.col("one")))
         .select("family", "side", "own.owner", "own.block", F.xxhash64("family", "one", "two").alias("meeting")))
     return (placed.join(sides, ["family", "owner", "block"]).join(classes.select("node", "size", "bins"), "node")
-            .select("meeting", "side", "node", "component", "size", "bins")
-            .groupBy("meeting").applyInArrow(_alike_across, "a long, b long"))
+            .join(texts.toDF("node", "text"), "node")
+            .select("meeting", "side", "node", "component", "size", "bins", "text")
+            .groupBy("meeting").applyInArrow(_linked_across, "a long, b long"))
 
 
 def link_components(documents: DataFrame, id_column: str = "doc_id",
@@ -225,21 +233,19 @@ def link_components(documents: DataFrame, id_column: str = "doc_id",
         .agg(F.min("id").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"),
              F.first("bins").alias("bins")))
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        return tables.write(
-            pairs.join(by_id.toDF("b", "text_b"), "b").join(by_id.toDF("a", "text_a"), "a")
-            .mapInArrow(_confirm_batches, "a long, b long, linked boolean").where("linked").select("a", "b"))
-
     spread = classes.select("node", F.explode("bands").alias("band"))
     leaders = spread.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
     near = tables.write(spread.join(leaders, "band").where("a != node").select("a", F.col("node").alias("b")).distinct())
     bins = [classes.select(F.col("node").alias(c), F.col("bins").alias(f"bins_{c}")) for c in "ab"]
-    links = confirm(near.join(bins[1], "b").join(bins[0], "a").mapInArrow(_alike_batches, "a long, b long"))
+    alike = near.join(bins[1], "b").join(bins[0], "a").mapInArrow(_alike_batches, "a long, b long")
+    links = tables.write(
+        alike.join(by_id.toDF("b", "text_b"), "b").join(by_id.toDF("a", "text_a"), "a")
+        .mapInArrow(_confirm_batches, "a long, b long"))
     components = connected_components(links, tables)
     families = connected_components(near, tables)
     # Each smallest member stands for itself in the tables of components.
     families = families.unionByName(families.select(F.col("component").alias("node"), "component").distinct())
-    more = confirm(_block_candidates(classes, families, components, tables).distinct())
+    more = tables.write(_links_by_blocks(classes, by_id, families, components, tables))
     components = connected_components(links.unionByName(more), tables)
 
     places = classes.select("set_key", "node").join(components, "node", "left")
