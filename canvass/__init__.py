@@ -7,4 +7,4 @@ totals. Every operator takes and returns Spark DataFrames; the ``plans``
 package wires them into jobs over a folder of input tables.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from canvass.functions.codes import pad_code
 from canvass.functions.times import parse_reception_time
 from canvass.schemas import FEED_COLUMNS, GEO, KEY, LEVEL_COLUMNS, LEVELS
-from canvass.session import bounded_broadcast
 
 # grouping_id() of each level when the grouping columns are KEY then GEO:
 # the bits of the area columns a level lacks are set.
@@ -69,20 +68,18 @@ def directory_by_cluster(precincts: DataFrame) -> DataFrame:
     return precincts.select(pad_code("clustered_prec").alias("_cluster"), *GEO)
 
 
-def attach_geography(results: DataFrame, precincts: DataFrame,
-                     broadcast_max_rows: int | None = None) -> DataFrame:
+def attach_geography(results: DataFrame, precincts: DataFrame) -> DataFrame:
     """Left-join feed rows to the directory on padded codes.
 
     A feed row appears once per directory row sharing its padded
     ``clustered_prec`` (a repeated cluster code multiplies it) and once with
-    NULL areas when nothing matches. The directory is broadcast only when its
-    row count is within the bound; otherwise the join shuffles.
+    NULL areas when nothing matches.
     """
     feed = results.select(
         pad_code("precinct_code").alias("precinct_code"),
         pad_code("contest_code").alias("contest_code"),
         "candidate_name", "party_code", "votes_amount", "over_votes", "under_votes")
-    directory = bounded_broadcast(directory_by_cluster(precincts), broadcast_max_rows)
+    directory = directory_by_cluster(precincts)
     return (feed.join(directory, feed["precinct_code"] == directory["_cluster"], "left")
             .drop("_cluster"))
 
@@ -120,8 +117,7 @@ def pollplace_totals(joined: DataFrame) -> DataFrame:
         F.sum("under_votes").alias("under_votes"))
 
 
-def tabulate_all_levels(results: DataFrame, precincts: DataFrame,
-                        broadcast_max_rows: int | None = None) -> DataFrame:
+def tabulate_all_levels(results: DataFrame, precincts: DataFrame) -> DataFrame:
     """Six-level totals of the feed joined to the directory.
 
     The joined rows are first summed at the polling-place grain (partial
@@ -129,7 +125,7 @@ def tabulate_all_levels(results: DataFrame, precincts: DataFrame,
     smaller table into the six levels (a second, smaller shuffle). Measured
     faster than expanding every feed row six times.
     """
-    joined = attach_geography(results, precincts, broadcast_max_rows)
+    joined = attach_geography(results, precincts)
     return rollup_levels(pollplace_totals(joined))
 
 

@@ -8,7 +8,11 @@ from canvass.operators import tabulate as tb
 from canvass.session import store_root
 from canvass.sources import levels as lv
 from canvass.sources import store
-from canvass.sources.tables import read_table
+from canvass.sources.tables import read_precincts_csv, read_results_csv, read_table, table_path
+
+# The stored totals that results can be read from: tabulated from the feed,
+# rebuilt from the raw archive, or kept up by the upload stream.
+STORED_TOTALS = ("levels", "served_levels", "live_levels")
 
 
 def normalize_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,15 +23,17 @@ def normalize_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tabulate_precincts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precinct tally written as contest-partitioned Parquet, returned as read back."""
     path = store.new_version(store_root(spark, tables_dir), "precinct_tally")
+    inputs = store.fingerprint(spark, table_path(tables_dir, "vote_returns"))
     tally = tb.tally_precincts(read_table(spark, tables_dir, "vote_returns"))
     lv.write_precinct_tally(tally, path)
-    store.publish(spark, store_root(spark, tables_dir), "precinct_tally", path)
+    store.publish(spark, store_root(spark, tables_dir), "precinct_tally", path, inputs)
     return lv.read_precinct_tally(spark, path)
 
 
 def precinct_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The published precinct tally, building it first if there is none."""
-    path = store.current(spark, store_root(spark, tables_dir), "precinct_tally")
+    """The published precinct tally, building it first if there is none of the present feed."""
+    inputs = store.fingerprint(spark, table_path(tables_dir, "vote_returns"))
+    path = store.current(spark, store_root(spark, tables_dir), "precinct_tally", inputs)
     if path is None:
         return tabulate_precincts(spark, tables_dir)
     return lv.read_precinct_tally(spark, path)
@@ -42,31 +48,52 @@ def attach_geography(spark: SparkSession, tables_dir: str) -> DataFrame:
                                read_table(spark, tables_dir, "precincts"))
 
 
+def _level_inputs(spark: SparkSession, tables_dir: str) -> str:
+    return store.fingerprint(spark, *(table_path(tables_dir, t) for t in ("vote_returns", "precincts")))
+
+
 def build_levels(spark: SparkSession, tables_dir: str) -> str:
     """Tabulate all six levels, write them as a new version and publish it."""
     root = store_root(spark, tables_dir)
     path = store.new_version(root, "levels")
+    inputs = _level_inputs(spark, tables_dir)
     levels = tb.tabulate_all_levels(read_table(spark, tables_dir, "vote_returns"),
                                     read_table(spark, tables_dir, "precincts"))
     lv.write_levels(levels, path)
-    store.publish(spark, root, "levels", path)
+    store.publish(spark, root, "levels", path, inputs)
     return path
 
 
-def levels_path(spark: SparkSession, tables_dir: str) -> str:
-    """Folder of the published six levels, building them if none are published."""
-    path = store.current(spark, store_root(spark, tables_dir), "levels")
+def levels_path(spark: SparkSession, tables_dir: str, totals: str = "levels") -> str:
+    """Folder of six published levels.
+
+    ``levels`` are tabulated anew when the feed or the precincts have changed.
+    ``served_levels`` and ``live_levels`` are read as they were last published.
+    """
+    if totals not in STORED_TOTALS:
+        raise ValueError(f"unknown totals {totals!r}; expected one of {STORED_TOTALS}")
+    inputs = _level_inputs(spark, tables_dir) if totals == "levels" else None
+    path = store.current(spark, store_root(spark, tables_dir), totals, inputs)
+    if path is None and totals != "levels":
+        raise ValueError(f"no {totals} have been published for {tables_dir}")
     return path if path is not None else build_levels(spark, tables_dir)
 
 
+def tabulate_csv(spark: SparkSession, results_csv: str, precincts_csv: str, target: str) -> DataFrame:
+    """Tabulate a results feed and a precinct list kept as CSV; write the six levels to ``target``."""
+    levels = tb.tabulate_all_levels(read_results_csv(spark, results_csv), read_precincts_csv(spark, precincts_csv))
+    lv.write_levels(levels, target)
+    return lv.read_levels(spark, target)
+
+
 def tabulate_all_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh the six stored levels and return them as read back."""
     return lv.read_levels(spark, build_levels(spark, tables_dir))
 
 
-def level(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One stored level (only its own area columns)."""
-    return lv.read_level(spark, levels_path(spark, tables_dir), name)
+def level(spark: SparkSession, tables_dir: str, name: str, totals: str = "levels") -> DataFrame:
+    """One stored level (only its own area columns) of the chosen totals."""
+    return lv.read_level(spark, levels_path(spark, tables_dir, totals), name)
 
 
 def all_levels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,9 @@ VOTE_RETURNS = _schema(
     ("upload_file", S), ("batch_id", L),
 )
 FEED_COLUMNS = [f.name for f in VOTE_RETURNS.fields]
+# Columns every uploaded results file must carry.
+REQUIRED_FEED_COLUMNS = ["precinct_code", "contest_code", "candidate_name", "party_code",
+                         "votes_amount", "under_votes", "over_votes"]
 
 PRECINCTS = _schema(
     ("acm_id", S), ("reg_name", S), ("prv_name", S), ("mun_name", S), ("brgy_name", S),

@@ -1,4 +1,4 @@
-"""Session helpers: the shared working folder and bounded broadcasts."""
+"""The shared working folder of a session."""
 
 from __future__ import annotations
 
@@ -6,15 +6,10 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-# Dimension tables up to this many rows are broadcast; larger ones are joined
-# with a shuffle. Override per session with ``canvass.broadcast.maxRows``.
-DEFAULT_BROADCAST_MAX_ROWS = 500_000
-
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for stores, archives and stream checkpoints.
@@ -46,28 +41,6 @@ def store_root(spark: SparkSession, tables_dir: str) -> str:
     is never read back.
     """
     from canvass import __version__
-    key = hashlib.sha256(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
+    place = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(tables_dir)
+    key = hashlib.sha256(place.encode()).hexdigest()[:16]
     return f"{work_dir(spark)}/canvass-store/{__version__}/{key}"
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Hint ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Above the bound the frame
-    is returned unhinted and Spark joins it with a shuffle (AQE may still
-    switch to a broadcast from runtime statistics).
-    """
-    if max_rows is None:
-        max_rows = int(df.sparkSession.conf.get("canvass.broadcast.maxRows",
-                                                str(DEFAULT_BROADCAST_MAX_ROWS)))
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` can be listed by Spark's file sources."""
-    try:
-        spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
-        return True
-    except Exception:
-        return False

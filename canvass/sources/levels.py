@@ -80,12 +80,13 @@ def write_levels(levels: DataFrame, base: str) -> None:
     nationwide contests across tasks and merge the many small local ones;
     rows are sorted by area within files so readers can skip row groups.
     Row counts and grand totals per level are observed while the rows are
-    written (no second pass) and saved under ``_level_stats``.
+    written (no second pass) and saved under ``_level_stats``. They are taken
+    after the shuffle, where a task that runs again is counted once.
     """
     spark = levels.sparkSession
     obs = Observation("level_stats")
-    (levels.select(*LEVEL_COLUMNS).observe(obs, *_stats_metrics())
-     .hint("rebalance", "level", "contest_code")
+    (levels.select(*LEVEL_COLUMNS).hint("rebalance", "level", "contest_code")
+     .observe(obs, *_stats_metrics())
      .sortWithinPartitions("level", "contest_code", *GEO)
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("level", "contest_code").parquet(base))

@@ -53,3 +53,15 @@ def test_no_python_udfs_or_nested_loops(spark, job):
     p = plan(job(spark, data_dir("sf0.001")))
     for op in SLOW_OPERATORS:
         assert op not in p, op
+
+
+def test_latest_returns_shuffle_the_whole_feed_once_at_most(spark):
+    base = data_dir("sf0.001")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, "-1")
+    try:
+        p = plan(returns.latest_returns(spark, base))
+    finally:
+        spark.conf.unset(threshold)
+    exchanges = [part for part in p.split("\n\n") if ") Exchange\n" in part]
+    assert sum("reception_date" in part for part in exchanges) == 1
