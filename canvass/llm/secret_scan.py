@@ -3,8 +3,8 @@
 A worklist starts with the text itself. Every layer is scanned for secrets and
 for encoded parts: percent escapes, Unicode escapes, base64, and gzip, zlib or
 zstandard data inside base64. What they decode to joins the worklist until no
-new layer appears; a layer whose content was seen before is not scanned again,
-so cycles end. Findings inside a layer are mapped back to the characters of
+new layer appears; a layer seen before at the same place is not scanned again,
+so cycles end and every copy of an encoded secret is found. Findings inside a layer are mapped back to the characters of
 the original text that encode them.
 """
 
@@ -156,14 +156,14 @@ def find_secrets(text: str | None) -> list[Secret]:
         return []
     found: dict[tuple[int, int, int], int] = {}
     work = [Layer(text, range(len(text)), range(1, len(text) + 1), 0)]
-    seen = {text}
+    seen = {(text, 0, len(text))}
     while work:
         layer = work.pop()
         for kind, start, end in _scan(layer.text):
             found.setdefault((layer.starts[start], kind, layer.ends[end - 1]), layer.depth)
         for inner in (*_unescaped(layer, _URL), *_unescaped(layer, _ESCAPE), *_unbased(layer)):
-            if inner.text not in seen:
-                seen.add(inner.text)
+            if inner.text and (place := (inner.text, inner.starts[0], inner.ends[-1])) not in seen:
+                seen.add(place)
                 work.append(inner)
     return [Secret(*key, depth) for key, depth in sorted(found.items())]
 

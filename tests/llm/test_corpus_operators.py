@@ -185,6 +185,16 @@ def test_secrets_are_found_under_encodings(encoded, depth):
     assert "hunter2hunter2" not in secret_scan.redact(text, [found])
 
 
+@pytest.mark.parametrize("encoded", ["token%3Dabcdefgh12", base64.b64encode(INNER.encode()).decode(),
+                                     base64.b64encode(gzip.compress(INNER.encode())).decode()])
+def test_every_copy_of_an_encoded_secret_is_found(encoded):
+    # The credentials are made up for the test.
+    text = f"first {encoded} then {encoded} end"
+    found = secret_scan.find_secrets(text)
+    assert len(found) == 2 and found[0].end <= text.index(" then") < found[1].start
+    assert encoded[-12:-4] not in secret_scan.redact(text, found)
+
+
 def test_secret_scan_replaces_clashing_columns(documents, nothing):
     assert secret_scan.scan_secrets(documents).where("size(secrets) > 0").count() == 0
     assert secret_scan.scan_secrets(nothing).count() == 0
