@@ -14,7 +14,10 @@ import base64
 import binascii
 import re
 import zlib
+from array import array
+from collections import deque
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,15 +30,20 @@ KINDS = ("assign", "access", "hex")
 # A compressed layer that unpacks to more than this is read up to here, so that a
 # decompression bomb cannot exhaust a task.
 MAX_UNPACKED_BYTES = 1 << 26
+# Shorter runs of base64 characters are taken for words.
+MIN_BASE64 = 18
 
-_ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
-                     re.IGNORECASE | re.ASCII)
+_KEY = r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?"
+_ASSIGN = re.compile(_KEY + r"([A-Za-z0-9+/_.=-]+)", re.IGNORECASE | re.ASCII)
+# In decoded text a key with a short value must not hide the key that follows it.
+_DECODED_ASSIGN = re.compile(_KEY + r"([A-Za-z0-9+/_.=-]{8,})", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _URL = re.compile(r"%[0-9A-Fa-f]{2}")
 _ESCAPE = re.compile(r"\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{18,}={0,2}")
-_TOKEN_END = re.compile(r"\s|$")
+_BASE64 = re.compile(rf"[A-Za-z0-9+/_-]{{{MIN_BASE64},}}={{0,2}}")
+_BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:\r?\n[ \t]*[A-Za-z0-9+/_-]++)+={0,2}")
 _BINARY = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
 _URL_SAFE = str.maketrans("-_", "+/")
 
@@ -53,14 +61,14 @@ class Layer(NamedTuple):
     """Decoded text; character i came from original characters ``starts[i]`` to ``ends[i]``."""
 
     text: str
-    starts: list[int] | range
-    ends: list[int] | range
+    starts: array | range
+    ends: array | range
     depth: int
 
 
-def _scan(text: str) -> Iterator[tuple[int, int, int]]:
+def _scan(text: str, decoded: bool) -> Iterator[tuple[int, int, int]]:
     """(kind, start, end) of the secrets that stand in the text as it is."""
-    for m in _ASSIGN.finditer(text):
+    for m in (_DECODED_ASSIGN if decoded else _ASSIGN).finditer(text):
         if m.end(2) - m.start(2) >= 8:
             yield 0, m.start(), m.end()
     for m in _ACCESS.finditer(text):
@@ -70,40 +78,34 @@ def _scan(text: str) -> Iterator[tuple[int, int, int]]:
 
 
 def _unescaped(layer: Layer, escape: re.Pattern[str]) -> Iterator[Layer]:
-    """Each run without white space that has escapes, with the escapes resolved."""
+    """The whole layer with its escapes resolved, if it has any: a key may stand apart from its escaped value."""
     text, at = layer.text, 0
+    errors = "surrogateescape" if escape is _URL else "surrogatepass"
+    parts, starts, ends = [], array("q"), array("q")
     while found := escape.search(text, at):
-        begin = max(text.rfind(c, at, found.start()) for c in " \t\n\r") + 1 or at
-        stop = _TOKEN_END.search(text, found.start()).start()
-        chars, starts, ends = [], [], []
-        i = begin
-        while i < stop:
-            # Neighbouring escapes are decoded together: one character may take several.
-            j, raw, bounds = i, bytearray(), []
-            while j < stop and (m := escape.match(text, j)):
-                code = int(m.group().lstrip("%\\ux"[:3] if escape is _ESCAPE else "%") or "0", 16)
-                part = bytes([code]) if escape is _URL else chr(code).encode("utf-8", "surrogatepass")
-                bounds += [(j, m.end())] * len(part)
-                raw += part
-                j = m.end()
-            if not raw:
-                chars.append(text[i])
-                starts.append(layer.starts[i])
-                ends.append(layer.ends[i])
-                i += 1
-                continue
-            k = 0
-            for c in raw.decode("utf-8", "replace" if escape is _URL else "surrogatepass"):
-                n = min(len(c.encode("utf-8", "surrogatepass")) if c != "�" else 1, len(raw) - k) or 1
-                first = bounds[min(k, len(bounds) - 1)]
-                last = bounds[min(k + n, len(bounds)) - 1]
-                chars.append(c)
-                starts.append(layer.starts[first[0]])
-                ends.append(layer.ends[last[1] - 1])
-                k += n
-            i = j
-        yield Layer("".join(chars), starts, ends, layer.depth + 1)
-        at = stop
+        begin = found.start()
+        parts.append(text[at:begin])
+        starts.extend(layer.starts[at:begin])
+        ends.extend(layer.ends[at:begin])
+        # Neighbouring escapes are decoded together: one character may take several.
+        at, raw, bounds = begin, bytearray(), []
+        while m := escape.match(text, at):
+            code = int(m.group()[1:].lstrip("ux"), 16)
+            part = bytes([code]) if escape is _URL else chr(code).encode("utf-8", errors)
+            bounds += [(at, m.end())] * len(part)
+            raw += part
+            at = m.end()
+        k = 0
+        for c in raw.decode("utf-8", errors):
+            n = len(c.encode("utf-8", errors))
+            parts.append(c)
+            starts.append(layer.starts[bounds[k][0]])
+            ends.append(layer.ends[bounds[k + n - 1][1] - 1])
+            k += n
+    if at:
+        starts.extend(layer.starts[at:])
+        ends.extend(layer.ends[at:])
+        yield Layer("".join(parts) + text[at:], starts, ends, layer.depth + 1)
 
 
 def _unpacked(data: bytes) -> bytes | None:
@@ -119,35 +121,71 @@ def _unpacked(data: bytes) -> bytes | None:
     return None
 
 
+def _decoded_run(layer: Layer, lines: list[range]) -> tuple[Layer, bool] | None:
+    """What the base64 characters at these places hold, if it is text, and whether it was compressed."""
+    at = array("q", chain.from_iterable(lines))
+    run = "".join(layer.text[line.start:line.stop] for line in lines).rstrip("=").translate(_URL_SAFE)
+    try:
+        data = base64.b64decode(run[:len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3), validate=True)
+    except (binascii.Error, ValueError):
+        return None
+    whole, packed = data, False
+    while (inner := _unpacked(whole)) is not None and inner != whole:
+        whole, packed = inner, True
+    try:
+        text = whole.decode()
+    except UnicodeDecodeError:
+        return None
+    if not text or _BINARY.search(text):
+        return None
+    if packed:
+        starts = array("q", [layer.starts[at[0]]]) * len(text)
+        ends = array("q", [layer.ends[at[-1]]]) * len(text)
+    else:
+        # Three bytes stand in four characters.
+        starts, ends, k = array("q"), array("q"), 0
+        for c in text:
+            n = len(c.encode())
+            starts.append(layer.starts[at[k * 4 // 3]])
+            ends.append(layer.ends[at[min(-(-(k + n) * 4 // 3), len(at)) - 1]])
+            k += n
+    return Layer(text, starts, ends, layer.depth + 1), packed
+
+
+def _wrapped_blocks(lines: list[range]) -> Iterator[list[list[range]]]:
+    """Which of these neighbouring lines may be one wrapped run, as alternatives from long to short.
+
+    All lines of a wrapped run are equally long, but the first may share its
+    line with other text and the last may be shorter. Words before or after the
+    run can look like a part of it.
+    """
+    for first in range(len(lines) - 1):
+        width = len(lines[first + 1])
+        if first and len(lines[first - 1]) == len(lines[first]) == width:
+            continue
+        last = first + 1
+        while last + 1 < len(lines) and len(lines[last + 1]) == width:
+            last += 1
+        shorter = last + 1 < len(lines) and len(lines[last + 1]) < width
+        yield [lines[first:end + 1] for end in dict.fromkeys((last + shorter, last, first + 1))]
+
+
 def _unbased(layer: Layer) -> Iterator[Layer]:
-    """Each base64 run that holds text, or compressed text."""
+    """Each base64 run that holds text, or compressed text, also if it is wrapped over several lines."""
+    compressed = set()
+    for m in _WRAPPED.finditer(layer.text):
+        lines = [range(*x.span()) for x in _BASE64_LINE.finditer(layer.text, m.start(), m.end())]
+        for block in _wrapped_blocks(lines):
+            for part in block:
+                if sum(map(len, part)) >= MIN_BASE64 and (found := _decoded_run(layer, part)):
+                    yield found[0]
+                    if found[1]:
+                        compressed.update(line.start for line in part)
+                    break
     for m in _BASE64.finditer(layer.text):
-        run = m.group().rstrip("=").translate(_URL_SAFE)
-        try:
-            data = base64.b64decode(run[:len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3), validate=True)
-        except (binascii.Error, ValueError):
-            continue
-        whole, packed = data, False
-        while (inner := _unpacked(whole)) is not None and inner != whole:
-            whole, packed = inner, True
-        try:
-            text = whole.decode()
-        except UnicodeDecodeError:
-            continue
-        if _BINARY.search(text):
-            continue
-        if packed:
-            starts = [layer.starts[m.start()]] * len(text)
-            ends = [layer.ends[m.end() - 1]] * len(text)
-        else:
-            # Three bytes stand in four characters.
-            starts, ends, k = [], [], 0
-            for c in text:
-                n = len(c.encode())
-                starts.append(layer.starts[m.start() + k * 4 // 3])
-                ends.append(layer.ends[min(m.start() + -(-(k + n) * 4 // 3), m.end()) - 1])
-                k += n
-        yield Layer(text, starts, ends, layer.depth + 1)
+        # A line of a longer compressed run holds nothing of its own.
+        if m.start() not in compressed and (found := _decoded_run(layer, [range(*m.span())])):
+            yield found[0]
 
 
 def find_secrets(text: str | None) -> list[Secret]:
@@ -155,14 +193,15 @@ def find_secrets(text: str | None) -> list[Secret]:
     if not text:
         return []
     found: dict[tuple[int, int, int], int] = {}
-    work = [Layer(text, range(len(text)), range(1, len(text) + 1), 0)]
+    # In order of depth, so that a secret counts as lying no deeper than it does.
+    work = deque([Layer(text, range(len(text)), range(1, len(text) + 1), 0)])
     seen = {(text, 0, len(text))}
     while work:
-        layer = work.pop()
-        for kind, start, end in _scan(layer.text):
+        layer = work.popleft()
+        for kind, start, end in _scan(layer.text, layer.depth > 0):
             found.setdefault((layer.starts[start], kind, layer.ends[end - 1]), layer.depth)
         for inner in (*_unescaped(layer, _URL), *_unescaped(layer, _ESCAPE), *_unbased(layer)):
-            if inner.text and (place := (inner.text, inner.starts[0], inner.ends[-1])) not in seen:
+            if (place := (inner.text, inner.starts[0], inner.ends[-1])) not in seen:
                 seen.add(place)
                 work.append(inner)
     return [Secret(*key, depth) for key, depth in sorted(found.items())]

@@ -195,6 +195,31 @@ def test_every_copy_of_an_encoded_secret_is_found(encoded):
     assert encoded[-12:-4] not in secret_scan.redact(text, found)
 
 
+@pytest.mark.parametrize("text", [
+    "user: me password: ab%63defgh123 end", '{"password": "\\u0061bcdefgh12"}', "token = \\x61bcdefgh12",
+    "password: token%3Aabcdefgh12"])
+def test_escaped_values_are_seen_beside_their_keys(text):
+    # The credentials are made up for the test.
+    redacted = secret_scan.redact(text, secret_scan.find_secrets(text))
+    assert "defgh12" not in redacted and "[SECRET]" in redacted
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+@pytest.mark.parametrize("frame", ["{}", "see the file\n{}\nregards\n", "data: {}", "a\n  {}\n  b"])
+@pytest.mark.parametrize("newline", ["\n", "\r\n"])
+def test_secrets_in_wrapped_base64_are_found(pack, frame, newline):
+    # The credential is made up for the test. It lies across the first line break.
+    rng = random.Random(2)
+    content = " ".join(["x" * 39, "password = hunter2hunter2", *(str(rng.random()) for _ in range(9))])
+    encoded = base64.b64encode(pack(content.encode())).decode()
+    wrapped = newline.join(encoded[i:i + 76] for i in range(0, len(encoded), 76))
+    text = frame.format(wrapped)
+    found = secret_scan.find_secrets(text)
+    begin = text.index(encoded[:76])
+    assert any(s.start < begin + 76 < s.end for s in found)
+    assert all(begin <= s.start for s in found)
+
+
 def test_secret_scan_replaces_clashing_columns(documents, nothing):
     assert secret_scan.scan_secrets(documents).where("size(secrets) > 0").count() == 0
     assert secret_scan.scan_secrets(nothing).count() == 0
