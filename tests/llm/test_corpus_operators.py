@@ -264,6 +264,21 @@ def test_licence_notices(documents):
     assert found == {(1001, 1, "MIT"), (1003, 0, "Apache-2.0")}
 
 
+def test_licence_notices_inside_longer_lines(spark):
+    rows = [(1, "The parser was written by the tools team in 2019 and is released under the MIT License; see the file "
+                "LICENSE for details."),
+            (2, "All photographs and drawings in this handbook were made by our members and are, unless a caption says "
+                "something else, licensed under CC BY 4.0 and may be shared."),
+            (3, "Our code is released under the MIT License. The long manual that comes with it was written by many "
+                "people and is licensed under CC BY-NC 4.0 since last year."),
+            (4, "The new rules were released under the old name, and under the terms of the agreement the general "
+                "public is free to attend every meeting of the council."),
+            (5, "word " * 3000 + "Licensed under the Apache License, Version 2.0" + " word" * 3000)]
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["id"], r["family"]) for r in found) == [
+        (1, "MIT"), (2, "CC-BY"), (3, "CC-BY-NC"), (3, "MIT"), (5, "Apache-2.0")]
+
+
 def test_encoding_equals_the_tokenizers_library(documents, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     vocabulary = bpe.read_vocabulary(documents.sparkSession, path)
