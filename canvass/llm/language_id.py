@@ -40,7 +40,8 @@ def learn_dictionaries(labelled: DataFrame, text_column: str = "text", language_
     """
     rows = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang"))
     rows = rows.where("text IS NOT NULL AND lang IS NOT NULL AND length(trim(text)) > 0")
-    known = rows.groupBy("lang").count()
+    # Copies share a hash and are thinned as one, so they count as one text here too.
+    known = rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("count"))
     # A hash threshold thins each language to a few times the sample before anything is sorted.
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(1 << 30)
     thinned = (rows.join(known, "lang").where(chance * F.col("count") < 8 * texts)

@@ -171,6 +171,14 @@ def test_languages_of_held_out_texts(documents, nothing):
     assert language_id.identify_languages(nothing, language_id.learn_dictionaries(nothing)).count() == 0
 
 
+def test_copies_do_not_thin_out_a_language(spark):
+    rng = random.Random(6)
+    texts = spark.createDataFrame([(_prose(rng, 20),) for _ in range(400)], "text string").withColumn("lang", F.lit("en"))
+    copies = spark.range(300_000).select(F.lit("one and the same").alias("text"), F.lit("en").alias("lang"))
+    learned = language_id.learn_dictionaries(texts.union(copies))
+    assert learned == language_id.learn_dictionaries(texts.union(copies.limit(1)))
+
+
 INNER = "my password = hunter2hunter2 ok"
 
 
