@@ -171,6 +171,18 @@ def test_languages_of_held_out_texts(documents, nothing):
     assert language_id.identify_languages(nothing, language_id.learn_dictionaries(nothing)).count() == 0
 
 
+def test_texts_of_no_known_language_are_not_accepted(spark):
+    rng = random.Random(8)
+    rows = [(_prose(rng, 60, lang), lang) for _ in range(300) for lang in SYLLABLES]
+    languages = language_id.learn_dictionaries(spark.createDataFrame(rows, "text string, lang string"))
+    # Made-up words of random letters, which belong to no language.
+    junk = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz     ", k=rng.choice((60, 300, 900)))) for _ in range(100)]
+    known = [_prose(rng, rng.choice((10, 60, 200)), lang) for _ in range(50) for lang in SYLLABLES]
+    found = language_id.identify_languages(spark.createDataFrame([(t,) for t in junk + known], "text string"), languages)
+    accepted = {r["text"] for r in found.where("lang_accepted").collect()}
+    assert not accepted & set(junk) and len(accepted) >= 98
+
+
 def test_copies_do_not_thin_out_a_language(spark):
     rng = random.Random(6)
     texts = spark.createDataFrame([(_prose(rng, 20),) for _ in range(400)], "text string").withColumn("lang", F.lit("en"))
