@@ -275,6 +275,19 @@ def test_quality_model_is_a_distribution_and_tells_junk(documents, nothing):
     assert quality_model.judge_quality(nothing, nothing).count() == 0
 
 
+def test_thresholds_use_all_trusted_texts_of_a_rare_language(spark, monkeypatch):
+    monkeypatch.setattr(quality_model, "TRUSTED_TEXTS", 20)
+    assert quality_model.training_shares({"en": 1000, "de": 10}, 20) == {"de": 0.5, "en": 0.015}
+    rng = random.Random(4)
+    rows = [(i, _prose(rng, 60, "de" if i % 50 == 0 else "en"), "de" if i % 50 == 0 else "en") for i in range(1000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = quality_model.judge_quality(table, table).collect()
+    limits = {r["lang"]: r["threshold"] for r in judged}
+    # No trusted text outside the training sample lies far above its language's others, so all are kept.
+    assert len(limits) == 2 and limits["de"] != limits["en"]
+    assert all(r["kept"] for r in judged)
+
+
 def test_licence_notices(documents):
     rows = [(1, "Some words.\nReleased under the MIT license."), (2, "He is a licensed driver of the public bus."),
             (3, "Licensed under the Apache License, Version 2.0"), (4, None), (5, "")]
