@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.llm import (bpe, decontamination, language_id, licences, line_rules, lm_scoring, near_duplicates,
-                         quality_model, secret_scan, sharding)
+                         quality_model, repeated_passages, secret_scan, sharding)
 from canvass.sources.tables import table_path
 
 SHARDS = 40
@@ -122,3 +122,17 @@ def encode_and_decode_documents(spark: SparkSession, tables_dir: str, vocabulary
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           bpe.ids_digest("token_ids").alias("ids_sha256"),
                           _sha256(F.col("decoded_text")).alias("decoded_sha256"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tell how much of every document is left without the passages of 400 bytes that occur elsewhere too."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = repeated_passages.find_repeats(documents).select("text_key", "spans", "kept_sha256")
+    text = F.coalesce("text", F.lit(""))
+    whole = documents.select("doc_id", repeated_passages.text_key().alias("text_key"),
+                             F.octet_length(text).cast("long").alias("n_bytes"), _sha256(text).alias("text_sha256"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return whole.join(found, "text_key", "left").select(
+        "doc_id", "n_bytes", F.coalesce(removed, F.lit(0)).alias("n_removed"),
+        F.coalesce(F.size("spans"), F.lit(0)).cast("long").alias("n_spans"),
+        F.coalesce("kept_sha256", "text_sha256").alias("kept_sha256"))
