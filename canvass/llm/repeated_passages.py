@@ -249,7 +249,7 @@ def find_repeats(documents: DataFrame, size: int = 400) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(rows.values(), types)], names=list(rows))
 
     texts = documents.where(F.octet_length("text") >= size).select(text_key().alias("doc"), "text")
-    buckets = tables.write(texts.join(_repeated(texts, covered, prefix, "shared"), "doc"))
+    buckets = tables.write(texts.join(_repeated(texts, covered, prefix, "shared"), "doc"), once=True)
 
     sent = buckets.mapInArrow(_suffixes(lambda _, shared: _positions(shared), _send_surrounded,
                                         lambda at, _: (at, prefix), surroundings), SURROUNDED)
@@ -261,7 +261,7 @@ def find_repeats(documents: DataFrame, size: int = 400) -> DataFrame:
 
     judged = (sent.withColumn("_mixed", mixed).where("doc IS NOT NULL").groupBy("doc")
               .agg(marks(F.when(~F.col("_mixed"), F.col("at")), "settled"), marks(F.when(F.col("_mixed"), F.col("at")), "open")))
-    judged = tables.write(buckets.select("doc", "text").join(judged, "doc"))
+    judged = tables.write(buckets.select("doc", "text").join(judged, "doc"), once=True)
     tables.drop(buckets)
 
     exact = _repeated(judged.select("doc", "text", "open"), lambda n, at: passages(_positions(at), n), size, "exact")

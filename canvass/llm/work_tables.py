@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from canvass.session import work_dir
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class WorkTables:
     """Tables that one run of an operator writes and drops."""
@@ -23,10 +25,19 @@ class WorkTables:
         self.root = f"{work_dir(spark)}/corpus-work/{uuid.uuid4().hex}"
         self._written: list[tuple[DataFrame, str]] = []
 
-    def write(self, df: DataFrame) -> DataFrame:
-        """Compute ``df`` once and return it as read from its stored copy."""
+    def write(self, df: DataFrame, once: bool = False) -> DataFrame:
+        """Compute ``df`` once and return it as read from its stored copy.
+
+        With ``once``, nothing else computes what leads to ``df``, so its shuffle
+        files go as soon as it is stored.
+        """
         path = f"{self.root}/{len(self._written)}"
-        df.write.option("compression", "zstd").parquet(path)
+        before = self.spark.conf.get(FREE_SHUFFLES)
+        try:
+            self.spark.conf.set(FREE_SHUFFLES, "true" if once else before)
+            df.write.option("compression", "zstd").parquet(path)
+        finally:
+            self.spark.conf.set(FREE_SHUFFLES, before)
         table = self.spark.read.schema(df.schema).parquet(path)
         self._written.append((table, path))
         return table
