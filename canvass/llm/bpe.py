@@ -30,8 +30,10 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 # Longer pieces merge all places of the least pair in one step instead of one place.
 LONG_PIECE = 128
 STRETCHES = re.compile(r" (?=\S)")
-# Stretches a worker remembers before it starts anew; keeps its memory bounded.
-KNOWN_STRETCHES = 800_000
+# Memory for the stretches that a worker remembers before it starts anew, and what Python adds to each.
+# Workers live on after a task, so this stays taken while other steps run.
+KNOWN_BYTES = 100 << 20
+ENTRY_BYTES = 240
 _NEVER = np.int32(2**31 - 1)
 
 
@@ -66,6 +68,7 @@ class BytePairEncoding:
         self.ranks = np.append(order.astype(np.int32), _NEVER)
         self.merged = np.array([vocab[a + b] for a, b in pairs], np.int64)
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left << 32 | right
@@ -136,8 +139,6 @@ class BytePairEncoding:
         A space before another character always begins a piece, so texts are
         cut there first and each different stretch is split and merged once.
         """
-        if len(self.known) > KNOWN_STRETCHES:
-            self.known.clear()
         cut, new = [], set()
         for text in texts:
             parts = self.split_special.split(text) if self.special else [text]
@@ -151,12 +152,15 @@ class BytePairEncoding:
         pieces = {s: PIECES.findall(s[1:] if s[:1] == " " else " " + s) for s in new if s not in known}
         ids = self.encode_pieces(set(chain.from_iterable(pieces.values())))
         for stretch, own in pieces.items():
-            known[stretch] = b"".join(map(ids.__getitem__, own))
+            known[stretch] = merged = b"".join(map(ids.__getitem__, own))
+            self.known_bytes += ENTRY_BYTES + len(stretch) + len(merged)
         encoded = []
         for parts in cut:
             raw = [b"".join(map(known.__getitem__, p)) if i % 2 == 0 else np.int32(self.special[p]).tobytes()
                    for i, p in enumerate(parts)]
             encoded.append(np.frombuffer(b"".join(raw), np.int32))
+        if self.known_bytes > KNOWN_BYTES:
+            self.known, self.known_bytes = {}, 0
         return encoded
 
     def decode(self, ids: np.ndarray) -> str:

@@ -10,12 +10,12 @@ or if its dictionary saves much less than it does on those.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,7 +38,7 @@ MIN_PIECES = 20
 # A few pieces show the lowest values poorly, so texts need only reach this share of them.
 TOLERANCE = 0.5
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 class Limits(NamedTuple):
@@ -89,7 +89,8 @@ def learn_dictionaries(labelled: DataFrame, text_column: str = "text", language_
     known = rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("count"))
     # A hash threshold thins each language to a few times the sample before anything is sorted.
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(1 << 30)
-    thinned = (rows.join(known, "lang").where(chance * F.col("count") < 8 * texts)
+    # There is one row per language, so the texts can stay where they are.
+    thinned = (rows.join(F.broadcast(known), "lang").where(chance * F.col("count") < 8 * texts)
                .select("lang", F.substring("text", 1, max(chars, BLOCK_CHARS)).alias("text"), chance.alias("order"))
                .distinct())
     first = Window.partitionBy("lang").orderBy("order", "text")
