@@ -23,8 +23,7 @@ VOTE_RETURNS = _schema(
 )
 FEED_COLUMNS = [f.name for f in VOTE_RETURNS.fields]
 # Columns every uploaded results file must carry.
-REQUIRED_FEED_COLUMNS = ["precinct_code", "contest_code", "candidate_name", "party_code",
-                         "votes_amount", "under_votes", "over_votes"]
+REQUIRED_UPLOAD_COLUMNS = ["precinct_code", "contest_code", "candidate_name", "party_code", "votes_amount"]
 
 PRECINCTS = _schema(
     ("acm_id", S), ("reg_name", S), ("prv_name", S), ("mun_name", S), ("brgy_name", S),
@@ -46,6 +45,10 @@ UPLOAD_BATCHES = _schema(
     ("batch_id", L), ("upload_file", S), ("election_id", S), ("source", S), ("status", S),
     ("uploaded_by", S), ("created_at", T.TimestampType()), ("declared_sha256", S),
 )
+UPLOAD_FILES = _schema(
+    ("file_id", L), ("upload_file", S), ("content", S), ("declared_sha256", S), ("uploaded_by", S),
+    ("uploaded_at", T.TimestampType()),
+)
 
 TABLES: dict[str, T.StructType] = {
     "vote_returns": VOTE_RETURNS,
@@ -56,6 +59,7 @@ TABLES: dict[str, T.StructType] = {
     "receipt_scans": RECEIPT_SCANS,
     "coded_returns": CODED_RETURNS,
     "upload_batches": UPLOAD_BATCHES,
+    "upload_files": UPLOAD_FILES,
 }
 
 # Geography from coarsest to finest, and the six tabulation levels.

@@ -72,9 +72,12 @@ def _stats_metrics() -> list:
     return out
 
 
-def write_levels(levels: DataFrame, base: str) -> None:
+def write_levels(levels: DataFrame, base: str, by_contest: bool = True) -> None:
     """Replace everything under ``base`` with the six levels, and record their stats.
 
+    Each level is one dataset, with a folder for each contest unless
+    ``by_contest`` is false, which saves writing many small files.
+
     Static overwrite removes earlier output first, so no stale contest
     survives. The ``rebalance`` hint lets adaptive execution split the huge
     nationwide contests across tasks and merge the many small local ones;
@@ -85,11 +88,12 @@ def write_levels(levels: DataFrame, base: str) -> None:
     """
     spark = levels.sparkSession
     obs = Observation("level_stats")
-    (levels.select(*LEVEL_COLUMNS).hint("rebalance", "level", "contest_code")
+    folders = ["level", "contest_code"] if by_contest else ["level"]
+    (levels.select(*LEVEL_COLUMNS).hint("rebalance", *folders)
      .observe(obs, *_stats_metrics())
      .sortWithinPartitions("level", "contest_code", *GEO)
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("level", "contest_code").parquet(base))
+     .partitionBy(*folders).parquet(base))
     got = obs.get
     rows = [(lvl, int(got[f"{lvl}|row_count"]), int(got[f"{lvl}|total_votes"]),
              int(got[f"{lvl}|total_over_votes"]), int(got[f"{lvl}|total_under_votes"]))

@@ -14,7 +14,7 @@ from canvass.schemas import TABLES
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in (*TABLES, "upload_files"):
+    for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     rel = con.sql(sql)
     cols = rel.columns
