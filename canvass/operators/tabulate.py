@@ -84,25 +84,27 @@ def attach_geography(results: DataFrame, precincts: DataFrame) -> DataFrame:
             .drop("_cluster"))
 
 
-def rollup_levels(joined: DataFrame) -> DataFrame:
+def rollup_levels(joined: DataFrame, counts: list[str] | None = None) -> DataFrame:
     """All six levels from feed rows that carry their area names.
 
     One aggregation with grouping sets (national down to polling place).
     ``grouping_id()`` names the level, so a NULL area from an unmatched
     precinct is never mistaken for a coarser level. Columns a level lacks
-    are NULL.
+    are NULL. Columns named in ``counts`` are summed too.
     """
+    counts = counts or []
     sets = [[F.col(c) for c in KEY + GEO[:i]] for i in range(len(LEVELS))]
     agg = (joined.groupingSets(sets, *[F.col(c) for c in KEY + GEO])
            .agg(F.sum("votes_amount").alias("total_votes"),
                 F.sum("over_votes").alias("total_over_votes"),
                 F.sum("under_votes").alias("total_under_votes"),
+                *(F.sum(c).alias(c) for c in counts),
                 F.grouping_id().alias("_gid")))
     level = None
     for lvl, gid in LEVEL_GROUPING_ID.items():
         level = (F.when(F.col("_gid") == gid, F.lit(lvl)) if level is None
                  else level.when(F.col("_gid") == gid, F.lit(lvl)))
-    return agg.select(level.alias("level"), *LEVEL_COLUMNS[1:])
+    return agg.select(level.alias("level"), *LEVEL_COLUMNS[1:], *counts)
 
 
 def pollplace_totals(joined: DataFrame) -> DataFrame:

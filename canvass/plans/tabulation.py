@@ -8,6 +8,7 @@ from canvass.operators import tabulate as tb
 from canvass.session import store_root
 from canvass.sources import levels as lv
 from canvass.sources import store
+from canvass.sources.served import served_level
 from canvass.sources.tables import read_precincts_csv, read_results_csv, read_table, table_path
 
 # The stored totals that results can be read from: tabulated from the feed,
@@ -93,6 +94,9 @@ def tabulate_all_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def level(spark: SparkSession, tables_dir: str, name: str, totals: str = "levels") -> DataFrame:
     """One stored level (only its own area columns) of the chosen totals."""
+    if totals == "live_levels":
+        levels_path(spark, tables_dir, totals)
+        return served_level(spark, store_root(spark, tables_dir), totals, lv.check_level(name))
     return lv.read_level(spark, levels_path(spark, tables_dir, totals), name)
 
 
