@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from canvass.operators import audit as au
 from canvass.operators import receipts as rc
 from canvass.operators.dimensions import ballot_positions
+from canvass.operators.returns import latest_returns
 from canvass.plans.tabulation import level, precinct_tally
 from canvass.session import store_root, work_dir
 from canvass.sources.tables import read_table
@@ -135,3 +136,13 @@ def scan_history(spark: SparkSession, tables_dir: str, limit: object = 50) -> Da
     log_path = f"{store_root(spark, tables_dir)}/scan_history_logs/{run}"
     log = record_scan_audits(spark, tables_dir, log_path=log_path, run_id=run)
     return au.scan_history(log, limit)
+
+
+def verification_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region, how far the scanned receipts confirm the machines' latest counts."""
+    t = {n: read_table(spark, tables_dir, n)
+         for n in ["receipt_scans", "precincts", "candidates", "vote_returns", "upload_batches"]}
+    contests = rc.parse_receipts(t["receipt_scans"])
+    entries = au.resolve_positions(contests, ballot_positions(t["candidates"]))
+    return au.verification_coverage(rc.detect_precinct(t["receipt_scans"]), contests, entries, t["precincts"],
+                                    latest_returns(t["vote_returns"], t["upload_batches"]))
