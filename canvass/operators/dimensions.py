@@ -145,12 +145,12 @@ def contest_names(contests: DataFrame) -> DataFrame:
 
 
 def write_contest_names(names: DataFrame, path: str) -> None:
-    """Save the lookup as JSON text: each line one ``{code: name}`` object.
+    """Save the lookup as one JSON object from code to name.
 
-    Merging the lines gives the full code-to-name object; writing line by line
-    keeps the work spread over tasks instead of building one giant value.
+    An election has some thousand contests, whatever its number of machines.
     """
-    (names.select(F.to_json(F.create_map("contest_code", "contest_name")).alias("value"))
+    entries = F.sort_array(F.collect_list(F.struct("contest_code", "contest_name")))
+    (names.agg(F.to_json(F.map_from_entries(entries)).alias("value")).coalesce(1)
      .write.mode("overwrite").text(path))
 
 

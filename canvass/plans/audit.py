@@ -13,7 +13,8 @@ from canvass.operators.dimensions import ballot_positions
 from canvass.operators.returns import latest_returns
 from canvass.plans.tabulation import level, precinct_tally
 from canvass.session import store_root, work_dir
-from canvass.sources.tables import read_table
+from canvass.sources import store
+from canvass.sources.tables import read_table, table_path
 
 
 @dataclass
@@ -27,6 +28,13 @@ class AuditInputs:
     official: DataFrame
 
 
+def _stored(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Compute rows once: write them to the shared working folder and read them back."""
+    path = f"{work_dir(spark)}/audit-work/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def audit_inputs(spark: SparkSession, tables_dir: str, grain: str = "pollplace",
                  materialize: bool = True) -> AuditInputs:
     """Parse, locate and resolve every scan; fetch official entries at ``grain``.
@@ -49,12 +57,9 @@ def audit_inputs(spark: SparkSession, tables_dir: str, grain: str = "pollplace",
     else:
         raise ValueError(f"unknown grain {grain!r}")
     if materialize:
-        # The parsed contests and the official entries feed several joins each;
-        # checkpointing them (to the shared checkpoint folder) computes each once
-        # and cuts the lineage back to the level scan.
-        work_dir(spark)
-        contests = contests.checkpoint()
-        official = official.checkpoint()
+        # The parsed contests and the official entries feed several joins each.
+        # Stored, they are computed once, and Spark knows their sizes.
+        contests, official = _stored(spark, contests), _stored(spark, official)
         resolved = au.resolve_positions(contests, positions)
     return AuditInputs(scans, detected, located, contests, resolved, official)
 
@@ -118,11 +123,23 @@ def record_scan_audits(spark: SparkSession, tables_dir: str, log_path: str | Non
     records = au.scan_records(verdicts, rc.receipt_metadata(a.scans), a.contests, a.official,
                               disc)
     rows = au.audit_records(a.scans, records)
-    log_path = log_path or f"{store_root(spark, tables_dir)}/scan_audit_log"
-    back = au.append_scan_records(rows, log_path, run_id or uuid.uuid4().hex)
+    run_id = run_id or uuid.uuid4().hex
+    back = au.append_scan_records(rows, log_path or _audit_log(spark, tables_dir), run_id)
+    if log_path is None:
+        store.publish(spark, store_root(spark, tables_dir), "scan_audit_run", run_id, _audited(spark, tables_dir))
     return back.select(*AUDIT_COLUMNS)
 
 
+def _audit_log(spark: SparkSession, tables_dir: str) -> str:
+    return f"{store_root(spark, tables_dir)}/scan_audit_log"
+
+
+def _audited(spark: SparkSession, tables_dir: str) -> str:
+    """Fingerprint of all that an audit reads."""
+    tables = ("receipt_scans", "precincts", "vote_returns", "candidates", "contests")
+    return store.fingerprint(spark, *(table_path(tables_dir, t) for t in tables))
+
+
 # Flat columns of an audit record; the nested receipt, official and
 # discrepancy lists stay in the stored log.
 AUDIT_COLUMNS = ["id", "scan_id", "precinct_id", "region", "province", "municipality", "barangay",
@@ -131,11 +148,12 @@ AUDIT_COLUMNS = ["id", "scan_id", "precinct_id", "region", "province", "municipa
 
 
 def scan_history(spark: SparkSession, tables_dir: str, limit: object = 50) -> DataFrame:
-    """Newest records of a freshly recorded audit log, most recent first."""
-    run = uuid.uuid4().hex
-    log_path = f"{store_root(spark, tables_dir)}/scan_history_logs/{run}"
-    log = record_scan_audits(spark, tables_dir, log_path=log_path, run_id=run)
-    return au.scan_history(log, limit)
+    """Newest records of the audit log, most recent first; scans are audited only if that is still to be done."""
+    root, inputs = store_root(spark, tables_dir), _audited(spark, tables_dir)
+    run = store.current(spark, root, "scan_audit_run", inputs)
+    if run is None:
+        return au.scan_history(record_scan_audits(spark, tables_dir), limit)
+    return au.scan_history(spark.read.parquet(f"{_audit_log(spark, tables_dir)}/audit_run={run}"), limit)
 
 
 def verification_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
