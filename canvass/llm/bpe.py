@@ -32,8 +32,10 @@ LONG_PIECE = 128
 STRETCHES = re.compile(r" (?=\S)")
 # Memory for the stretches that a worker remembers before it starts anew, and what Python adds to each.
 # Workers live on after a task, so this stays taken while other steps run.
-KNOWN_BYTES = 100 << 20
+KNOWN_BYTES = 64 << 20
 ENTRY_BYTES = 240
+# Texts decoded before they are handed on.
+DECODED_ROWS = 512
 _NEVER = np.int32(2**31 - 1)
 
 
@@ -228,9 +230,11 @@ def decode_documents(encoded: DataFrame, vocabulary: str, ids_column: str = "tok
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(shared.value)
         for batch in batches:
-            texts = [encoding.decode(ids.values.to_numpy()) if ids.is_valid else "" for ids in batch.column(ids_column)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
-                                             names=[*batch.schema.names, text_column])
+            for at in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(at, DECODED_ROWS)
+                texts = [encoding.decode(ids.values.to_numpy()) if ids.is_valid else "" for ids in part.column(ids_column)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
+                                                 names=[*part.schema.names, text_column])
 
     return kept.mapInArrow(run, schema_with(kept, f"`{text_column}` string"))
 
