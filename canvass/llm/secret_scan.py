@@ -1,17 +1,18 @@
 """Find credentials in texts, also under nested encodings.
 
 A worklist starts with the text itself. Every layer is scanned for secrets and
-for encoded parts: percent escapes, Unicode escapes, base64, and gzip, zlib or
-zstandard data inside base64. What they decode to joins the worklist until no
-new layer appears; a layer seen before at the same place is not scanned again,
-so cycles end and every copy of an encoded secret is found. Findings inside a layer are mapped back to the characters of
-the original text that encode them.
+for encoded parts: percent and Unicode escapes, base64, gzip, zlib or zstandard
+data inside base64, and text of two bytes a character. What they decode to joins
+the worklist until no new layer appears; a layer seen before at the same place is
+not scanned again, so cycles end and every copy of an encoded secret is found.
+Escapes of escapes are resolved in one pass, so the work follows the text's length.
+Findings inside a layer are mapped back to the characters of the original text
+that encode them.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from array import array
@@ -39,12 +40,18 @@ _ASSIGN = re.compile(_KEY + r"([A-Za-z0-9+/_.=-]+)", re.IGNORECASE | re.ASCII)
 _DECODED_ASSIGN = re.compile(_KEY + r"([A-Za-z0-9+/_.=-]{8,})", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_URL = re.compile(r"%[0-9A-Fa-f]{2}")
-_ESCAPE = re.compile(r"\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
+_ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})|\\x([0-9A-Fa-f]{2})|\\u([0-9A-Fa-f]{4})")
 _BASE64 = re.compile(rf"[A-Za-z0-9+/_-]{{{MIN_BASE64},}}={{0,2}}")
 _BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 _WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:\r?\n[ \t]*[A-Za-z0-9+/_-]++)+={0,2}")
+# ASCII text of two bytes a character, in either byte order.
+_WIDE = re.compile(r"[\t-~]?(?:\x00[\t-~]){7,}\x00?")
 _BINARY = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
+# Decoded data without any of these holds neither a secret nor a further layer.
+_WORTH_SCANNING = re.compile(rf"(?i:passw|secret|token|api_?key)|AKIA|[A-Za-z0-9+/_-]{{{MIN_BASE64}}}|"
+                             rf"{_ESCAPE.pattern}|(?:\x00[\t-~]){{7}}")
+# How gzip, zlib and zstandard data begin.
+_PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|\x28\xb5\x2f\xfd")
 _URL_SAFE = str.maketrans("-_", "+/")
 
 
@@ -58,12 +65,26 @@ class Secret(NamedTuple):
 
 
 class Layer(NamedTuple):
-    """Decoded text; character i came from original characters ``starts[i]`` to ``ends[i]``."""
+    """Decoded text and where it came from.
+
+    Character i stands for the original characters ``starts[i]`` to ``ends[i]``,
+    unless the layer was compressed: then all of it stands for ``within``.
+    ``levels`` counts the escapes that were resolved one after another for each
+    character. Bytes are kept as the characters of the same number, since secrets
+    are ASCII.
+    """
 
     text: str
     starts: array | range
     ends: array | range
     depth: int
+    levels: array | None = None
+    within: tuple[int, int] | None = None
+
+    def place(self, start: int, end: int) -> tuple[int, int, int]:
+        """Original start and end of a stretch of this layer, and how many encodings it lies under."""
+        depth = self.depth + (max(1, *self.levels[start:end]) if self.levels else 0)
+        return (*(self.within or (self.starts[start], self.ends[end - 1])), depth)
 
 
 def _scan(text: str, decoded: bool) -> Iterator[tuple[int, int, int]]:
@@ -77,79 +98,95 @@ def _scan(text: str, decoded: bool) -> Iterator[tuple[int, int, int]]:
         yield 2, m.start(), m.end()
 
 
-def _unescaped(layer: Layer, escape: re.Pattern[str]) -> Iterator[Layer]:
-    """The whole layer with its escapes resolved, if it has any: a key may stand apart from its escaped value."""
-    text, at = layer.text, 0
-    errors = "surrogateescape" if escape is _URL else "surrogatepass"
-    parts, starts, ends = [], array("q"), array("q")
-    while found := escape.search(text, at):
-        begin = found.start()
-        parts.append(text[at:begin])
-        starts.extend(layer.starts[at:begin])
-        ends.extend(layer.ends[at:begin])
-        # Neighbouring escapes are decoded together: one character may take several.
-        at, raw, bounds = begin, bytearray(), []
-        while m := escape.match(text, at):
-            code = int(m.group()[1:].lstrip("ux"), 16)
-            part = bytes([code]) if escape is _URL else chr(code).encode("utf-8", errors)
-            bounds += [(at, m.end())] * len(part)
-            raw += part
-            at = m.end()
-        k = 0
-        for c in raw.decode("utf-8", errors):
-            n = len(c.encode("utf-8", errors))
-            parts.append(c)
-            starts.append(layer.starts[bounds[k][0]])
-            ends.append(layer.ends[bounds[k + n - 1][1] - 1])
-            k += n
-    if at:
-        starts.extend(layer.starts[at:])
-        ends.extend(layer.ends[at:])
-        yield Layer("".join(parts) + text[at:], starts, ends, layer.depth + 1)
-
-
-def _unpacked(data: bytes) -> bytes | None:
-    """Decompressed gzip, zlib or zstandard data, or None."""
-    try:
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-            return zlib.decompressobj(47).decompress(data, MAX_UNPACKED_BYTES)
-        if data[:4] == b"\x28\xb5\x2f\xfd":
-            with zstandard.ZstdDecompressor().stream_reader(data) as reader:
-                return reader.read(MAX_UNPACKED_BYTES)
-    except (zlib.error, zstandard.ZstdError):
-        pass
+def _unescaped(layer: Layer) -> Iterator[Layer]:
+    """The whole layer with its escapes resolved, if it has any: a key may stand apart from its escaped value.
+
+    Reading from the end, what follows a character is free of escapes already, so
+    only a character that begins one needs a look, also when it was itself escaped.
+    """
+    text, until = layer.text, len(layer.text)
+    if not _ESCAPE.search(text):
+        return
+    chars, starts, ends, levels = [], array("q"), array("q"), array("q")
+    for at in chain(reversed([m.start() for m in re.finditer(r"[%\\]", text)]), [0]):
+        chars.extend(text[at:until][::-1])
+        starts.extend(layer.starts[at:until][::-1])
+        ends.extend(layer.ends[at:until][::-1])
+        levels.frombytes(bytes(levels.itemsize * (until - at)))
+        until = at
+        while chars[-1] in "%\\" and (m := _ESCAPE.match("".join(chars[:-7:-1]))):
+            n = m.end()
+            whole = starts[-1], ends[-n], 1 + max(levels[-n:])
+            del chars[-n:], starts[-n:], ends[-n:], levels[-n:]
+            chars.append(chr(int(m[m.lastindex], 16)))
+            for values, value in zip((starts, ends, levels), whole):
+                values.append(value)
+    for values in (chars, starts, ends, levels):
+        values.reverse()
+    yield Layer("".join(chars), starts, ends, layer.depth, levels, layer.within)
+
+
+def _narrowed(layer: Layer) -> Iterator[Layer]:
+    """Each stretch of text of two bytes a character, with one byte a character."""
+    for m in _WIDE.finditer(layer.text):
+        at = [i for i in range(*m.span()) if layer.text[i] != "\0"]
+        yield Layer("".join(layer.text[i] for i in at), array("q", (layer.starts[i] for i in at)),
+                    array("q", (layer.ends[i] for i in at)), layer.place(*m.span())[2] + 1, None, layer.within)
+
+
+def _unpacked(data: bytes) -> tuple[int, str] | None:
+    """Where compressed data begins in these bytes, and what it holds in the end, if that is worth scanning."""
+    for m in _PACKED.finditer(data):
+        part, known = memoryview(data)[m.start():], set()
+        try:
+            while _PACKED.match(part) and (mark := hash(bytes(part))) not in known:
+                known.add(mark)
+                if part[:1] == b"\x28":
+                    with zstandard.ZstdDecompressor().stream_reader(part) as reader:
+                        part = reader.read(MAX_UNPACKED_BYTES)
+                else:
+                    part = zlib.decompressobj(47).decompress(part, MAX_UNPACKED_BYTES)
+        except (zlib.error, zstandard.ZstdError):
+            pass
+        if known and isinstance(part, bytes) and _WORTH_SCANNING.search(text := part.decode("latin-1")):
+            return m.start(), text
     return None
 
 
-def _decoded_run(layer: Layer, lines: list[range]) -> tuple[Layer, bool] | None:
-    """What the base64 characters at these places hold, if it is text, and whether it was compressed."""
-    at = array("q", chain.from_iterable(lines))
-    run = "".join(layer.text[line.start:line.stop] for line in lines).rstrip("=").translate(_URL_SAFE)
+def _is_text(data: bytes) -> bool:
     try:
-        data = base64.b64decode(run[:len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3), validate=True)
-    except (binascii.Error, ValueError):
-        return None
-    whole, packed = data, False
-    while (inner := _unpacked(whole)) is not None and inner != whole:
-        whole, packed = inner, True
-    try:
-        text = whole.decode()
+        return not _BINARY.search(data.decode())
     except UnicodeDecodeError:
-        return None
-    if not text or _BINARY.search(text):
-        return None
-    if packed:
-        starts = array("q", [layer.starts[at[0]]]) * len(text)
-        ends = array("q", [layer.ends[at[-1]]]) * len(text)
-    else:
-        # Three bytes stand in four characters.
-        starts, ends, k = array("q"), array("q"), 0
-        for c in text:
-            n = len(c.encode())
-            starts.append(layer.starts[at[k * 4 // 3]])
-            ends.append(layer.ends[at[min(-(-(k + n) * 4 // 3), len(at)) - 1]])
-            k += n
-    return Layer(text, starts, ends, layer.depth + 1), packed
+        return False
+
+
+def _decoded_run(layer: Layer, lines: list[range]) -> tuple[list[Layer], bool, bool]:
+    """What the base64 characters at these places hold, whether all of it is text, and whether it was compressed.
+
+    Characters before the run, such as a path or a prefix, may look like a part of
+    it. So unless the whole run is text, it is read from each of its first four characters.
+    """
+    at = array("q", chain.from_iterable(lines))
+    run = "".join(layer.text[line.start:line.stop] for line in lines).rstrip("=").translate(_URL_SAFE)
+    depth = layer.place(at[0], at[-1] + 1)[2] + 1
+    found = []
+    for skipped in range(4):
+        part = run[skipped:]
+        data = base64.b64decode(part[:len(part) - (len(part) % 4 == 1)] + "=" * (-len(part) % 4 % 3))
+        if packed := _unpacked(data):
+            offset, text = packed
+            within = layer.place(at[skipped + offset * 4 // 3], at[-1] + 1)[:2]
+            return [Layer(text, range(len(text)), range(len(text)), depth, None, within)], False, True
+        whole = skipped == 0 and _is_text(data)
+        text = data.decode("latin-1")
+        if _WORTH_SCANNING.search(text):
+            # Three bytes stand in four characters.
+            starts = array("q", (layer.starts[at[skipped + k * 4 // 3]] for k in range(len(text))))
+            ends = array("q", (layer.ends[at[min(skipped - (-(k + 1) * 4 // 3), len(at)) - 1]] for k in range(len(text))))
+            found.append(Layer(text, starts, ends, depth, None, layer.within))
+        if whole:
+            return found, True, False
+    return found, False, False
 
 
 def _wrapped_blocks(lines: list[range]) -> Iterator[list[list[range]]]:
@@ -171,37 +208,44 @@ def _wrapped_blocks(lines: list[range]) -> Iterator[list[list[range]]]:
 
 
 def _unbased(layer: Layer) -> Iterator[Layer]:
-    """Each base64 run that holds text, or compressed text, also if it is wrapped over several lines."""
+    """What each base64 run holds, also if it is wrapped over several lines."""
     compressed = set()
     for m in _WRAPPED.finditer(layer.text):
         lines = [range(*x.span()) for x in _BASE64_LINE.finditer(layer.text, m.start(), m.end())]
         for block in _wrapped_blocks(lines):
+            unclear = []
             for part in block:
-                if sum(map(len, part)) >= MIN_BASE64 and (found := _decoded_run(layer, part)):
-                    yield found[0]
-                    if found[1]:
-                        compressed.update(line.start for line in part)
+                if sum(map(len, part)) < MIN_BASE64:
+                    continue
+                found, is_text, packed = _decoded_run(layer, part)
+                if packed:
+                    compressed.update(line.start for line in part)
+                if is_text or packed:
+                    yield from found
                     break
+                unclear += found
+            else:
+                yield from unclear
     for m in _BASE64.finditer(layer.text):
         # A line of a longer compressed run holds nothing of its own.
-        if m.start() not in compressed and (found := _decoded_run(layer, [range(*m.span())])):
-            yield found[0]
+        if m.start() not in compressed:
+            yield from _decoded_run(layer, [range(*m.span())])[0]
 
 
 def find_secrets(text: str | None) -> list[Secret]:
-    """All secrets of a text by start, then kind; an equal span of a kind is given once."""
+    """All secrets of a text by start, then kind; an equal span of a kind is given once, with its least depth."""
     if not text:
         return []
     found: dict[tuple[int, int, int], int] = {}
-    # In order of depth, so that a secret counts as lying no deeper than it does.
     work = deque([Layer(text, range(len(text)), range(1, len(text) + 1), 0)])
     seen = {(text, 0, len(text))}
     while work:
         layer = work.popleft()
-        for kind, start, end in _scan(layer.text, layer.depth > 0):
-            found.setdefault((layer.starts[start], kind, layer.ends[end - 1]), layer.depth)
-        for inner in (*_unescaped(layer, _URL), *_unescaped(layer, _ESCAPE), *_unbased(layer)):
-            if (place := (inner.text, inner.starts[0], inner.ends[-1])) not in seen:
+        for kind, first, last in _scan(layer.text, layer.depth > 0 or layer.levels is not None):
+            start, end, depth = layer.place(first, last)
+            found[start, kind, end] = min(depth, found.get((start, kind, end), depth))
+        for inner in chain(_unescaped(layer), _narrowed(layer), _unbased(layer)):
+            if (place := (inner.text, *inner.place(0, len(inner.text))[:2])) not in seen:
                 seen.add(place)
                 work.append(inner)
     return [Secret(*key, depth) for key, depth in sorted(found.items())]

@@ -10,6 +10,7 @@ import gzip
 import math
 import os
 import random
+import string
 import re
 from collections import Counter
 
@@ -240,6 +241,76 @@ def test_secrets_in_wrapped_base64_are_found(pack, frame, newline):
     assert all(begin <= s.start for s in found)
 
 
+# The credential is made up for the tests.
+PLAIN = "password = abcdefgh123"
+
+
+@pytest.mark.parametrize("content", [
+    PLAIN.encode("utf-16"), PLAIN.encode("utf-16-be"), f"é {PLAIN} ü".encode("latin-1"), PLAIN.encode() + b"\0",
+    b"\x01 " + PLAIN.encode(), gzip.compress(gzip.compress(PLAIN.encode()))])
+@pytest.mark.parametrize("before", ["", "cfg_", "c_", "http://files.example/get/"])
+def test_secrets_are_found_in_any_base64(content, before):
+    encoded = base64.b64encode(content).decode()
+    text = f"see {before}{encoded} there"
+    found = secret_scan.find_secrets(text)
+    assert found and encoded[8:-8] not in secret_scan.redact(text, found)
+    assert all(4 <= s.start < s.end <= len(text) - 6 for s in found)
+
+
+def test_escapes_of_escapes_are_resolved_in_one_pass():
+    text = "password%" + "25" * 200_000 + "3Dabcdefgh123 \\u00253Dx"
+    found = [s for s in secret_scan.find_secrets(text) if s.kind == 0]
+    assert [(s.start, s.end, s.depth) for s in found] == [(0, text.index(" "), 200_001)]
+
+
+def _plain_secrets(text):
+    """The secrets in plain sight, found character by character."""
+    def run(at, allowed):
+        while at < len(text) and text[at] in allowed:
+            at += 1
+        return at
+
+    def assign(at):
+        for key in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            if _lower(text[at:at + len(key)]) == key:
+                end = at + len(key)
+                end = run(end + (text[end:end + 1] in ("'", '"')), " ")
+                if text[end:end + 1] in (":", "="):
+                    end = run(end + 1, " ")
+                    end += text[end:end + 1] in ("'", '"')
+                    stop = run(end, string.ascii_letters + string.digits + "+/_.=-")
+                    return stop, stop - end, 8
+        return at, 0, 8
+
+    def access(at):
+        end = run(at + 4, string.ascii_uppercase + string.digits) if text.startswith("AKIA", at) else at
+        return (end, end - at, 16) if end > at + 4 else (at, 0, 16)
+
+    def hexadecimal(at):
+        end = run(at, "0123456789abcdef")
+        return end, end - at, 32
+
+    found = []
+    for kind, match in enumerate((assign, access, hexadecimal)):
+        at = 0
+        while at < len(text):
+            end, length, least = match(at)
+            if length >= least:
+                found.append((at, kind, end))
+            at = end if length else at + 1
+    return sorted(found)
+
+
+def test_secrets_in_plain_sight_equal_brute_force():
+    rng = random.Random(5)
+    parts = ["password", "PassWD", "secret", "token", "api_key", "apikey", "AKIA", "AKIAABCDEFGHIJKL", "=", ":", " ", "'",
+             '"', "abcdef01" * 4, "abcd", "XYZ9", "é", "\n", "-", "12345678"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 14)))
+        found = secret_scan.find_secrets(text)
+        assert [(s.start, s.kind, s.end) for s in found if s.depth == 0] == _plain_secrets(text), text
+
+
 def test_secret_scan_replaces_clashing_columns(documents, nothing):
     assert secret_scan.scan_secrets(documents).where("size(secrets) > 0").count() == 0
     assert secret_scan.scan_secrets(nothing).count() == 0
