@@ -21,10 +21,18 @@ MAX_LOST_PERCENT = 50
 ENDS_SENTENCE = r"""[.!?:;…。！？؟।]["'”’»)\]]*(?:\s|$)"""
 # Marks that stand between or after words where prose has none.
 MARKED_WORDS = r"(?:[#*$%&|<>=_~^]|[!?]{2})"
-# Menus, breadcrumbs and link lists.
-NAVIGATION = r"(?i)^\s*(?:home|menu|login|log in|sign in|sign up|next|previous|back to top|read more|share|skip to content)\b.{0,40}$"
-BOILERPLATE = (r"(?i)\b(?:all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|use of cookies"
-               r"|enable javascript|lorem ipsum|powered by|subscribe to our newsletter)\b")
+# Menus, breadcrumbs and link lists: one of these and at most two more words.
+NAVIGATION = (r"(?iu)^\P{L}*(?:home|menu|login|log in|sign in|sign up|next|previous|back to top|read more|share"
+              r"|skip to content|startseite|menü|anmelden|weiterlesen|accueil|connexion|lire la suite|inicio|menú"
+              r"|iniciar sesión|leer más|accedi|leggi tutto|início|entrar|leia mais)(?:[^\p{L}\p{N}]+[\p{L}\p{N}]+){0,2}\P{L}*$")
+BOILERPLATE = (r"(?iu)(?<!\p{L})(?:all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|use of cookies"
+               r"|enable javascript|lorem ipsum|powered by|subscribe to our newsletter"
+               r"|alle rechte vorbehalten|datenschutzerklärung|nutzungsbedingungen|verwendung von cookies"
+               r"|tous droits réservés|politique de confidentialité|conditions d['’]utilisation"
+               r"|todos los derechos reservados|política de privacidad|política de cookies|uso de cookies"
+               r"|tutti i diritti riservati|informativa sulla privacy|todos os direitos reservados)(?!\p{L})")
+# A line fails if such phrases make up at least this share of its characters.
+MAX_BOILERPLATE_PERCENT = 20
 
 
 def _words(text: Column) -> Column:
@@ -34,7 +42,10 @@ def _words(text: Column) -> Column:
 def _line_passes(line: Column) -> Column:
     words = F.size(F.split(F.trim(line), SPACE))
     marks = F.length(line) - F.length(F.regexp_replace(line, MARKED_WORDS, ""))
-    return (line.rlike(ENDS_SENTENCE) & (marks * 5 <= words) & ~line.rlike(NAVIGATION) & ~line.rlike(BOILERPLATE))
+    # Most lines have no such phrase and need no second search.
+    phrases = F.when(line.rlike(BOILERPLATE), F.length(line) - F.length(F.regexp_replace(line, BOILERPLATE, ""))).otherwise(0)
+    return (line.rlike(ENDS_SENTENCE) & (marks * 5 <= words) & ~line.rlike(NAVIGATION)
+            & (100 * phrases < MAX_BOILERPLATE_PERCENT * F.length(line)))
 
 
 def apply_line_rules(documents: DataFrame, text_column: str = "text") -> DataFrame:

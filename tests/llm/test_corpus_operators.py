@@ -323,11 +323,28 @@ def test_quality_measures_equal_brute_force(documents, nothing):
         lines = [line for line in text.split("\n") if SPACED.search(line)]
         runs = Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
         repeated = {i + k for i in range(len(words) - 4) if runs[tuple(words[i:i + 5])] > 1 for k in range(5)}
-        assert (r["n_words"], r["word_chars"], r["n_dup_lines"], r["n_repeat_words"]) == (
-            len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(repeated))
+        assert (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"]) == (
+            len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)),
+            len(repeated))
     assert line_rules.apply_line_rules(nothing).count() == 0
 
 
+def test_line_rules_judge_phrases_by_their_share_of_a_line(spark):
+    rng = random.Random(3)
+    prose = [_prose(rng, 11) + "." for _ in range(12)]
+    notice = "Read our privacy policy first."
+    rows = [(0, " ".join([*prose, notice])), (1, "\n".join([*prose, notice])), (2, notice + "\n" + prose[0][:20] + "."),
+            (3, "\n".join(["Home | News.", "© 2024 Tous droits réservés.", *prose])),
+            (4, "Next we walked all the way down to the old market.")]
+    judged = {r["doc_id"]: r for r in line_rules.apply_line_rules(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert judged[0]["kept"] and judged[0]["clean_text"] == rows[0][1]
+    assert judged[1]["kept"] and judged[1]["clean_text"] == "\n".join(prose)
+    assert not judged[2]["kept"]
+    assert judged[3]["clean_text"] == "\n".join(prose)
+    assert judged[4]["kept"]
+
+
 def test_quality_model_is_a_distribution_and_tells_junk(documents, nothing):
     import numpy as np
     spark = documents.sparkSession
