@@ -44,11 +44,13 @@ def classify_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def find_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name the licences that each document's paragraphs declare."""
-    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    notices = (licences.scan_licences(documents).groupBy(F.col("id").alias("doc_id"))
-               .agg(F.count("*").alias("n_notices"), F.array_sort(F.collect_set("family")).alias("families"),
+    # By text as well as id, so that rows that share an id keep their own notices.
+    documents = _table(spark, tables_dir, "documents").select("doc_id", repeated_passages.text_key().alias("key"), "text")
+    notices = (licences.scan_licences(documents, "key").groupBy(F.col("id").alias("key"))
+               .agg(F.count_distinct("paragraph", "family").alias("n_notices"),
+                    F.array_sort(F.collect_set("family")).alias("families"),
                     F.min("paragraph").alias("first_paragraph")))
-    return (documents.select("doc_id").join(notices, "doc_id", "left")
+    return (documents.select("doc_id", "key").join(notices, "key", "left")
             .select("doc_id", F.coalesce("n_notices", F.lit(0)).alias("n_notices"),
                     F.coalesce(F.array_join("families", ","), F.lit("")).alias("families"), "first_paragraph"))
 

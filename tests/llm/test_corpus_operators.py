@@ -400,6 +400,25 @@ def test_licence_notices_inside_longer_lines(spark):
         (1, "MIT"), (2, "CC-BY"), (3, "CC-BY-NC"), (3, "MIT"), (5, "Apache-2.0")]
 
 
+def test_licence_families_in_wordings_not_learned(spark):
+    wordings = ["Use of this file is governed by the {}.", "Everything in this folder is offered under the {}, as before."]
+    denied = ["The tools in this folder are not licensed under the {}."]
+    rows, expected = [], set()
+    for family, names in licences.NAMES.items():
+        for text in (w.format(names[0]) for w in wordings):
+            expected.add((len(rows), family))
+            rows.append((len(rows), text))
+        rows += [(len(rows) + k, w.format(names[0])) for k, w in enumerate(denied)]
+    expected |= {(len(rows), "MIT"), (len(rows), "Apache-2.0")}
+    rows.append((len(rows), "Dual licensed under MIT and Apache-2.0."))
+    rng = random.Random(11)
+    rows += [(len(rows) + k, _prose(rng, 12) + ".") for k in range(200)]
+    found = {(r["id"], r["family"]) for r in licences.scan_licences(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    # Nothing may be mistaken for another family; a few wordings may be missed.
+    assert found <= expected and len(found) >= 0.9 * len(expected), (found ^ expected)
+
+
 def test_encoding_equals_the_tokenizers_library(documents, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     vocabulary = bpe.read_vocabulary(documents.sparkSession, path)
