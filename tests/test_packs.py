@@ -25,6 +25,7 @@ def test_packs_hold_every_row_once(spark):
 
 @pytest.mark.parametrize("job, other", [
     (tb.attach_geography, "precincts"),
+    (tb.tabulate_all_levels, "precincts"),
 ])
 def test_the_feed_is_shuffled_in_packs(spark, job, other):
     base = data_dir("sf0.001")

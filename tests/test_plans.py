@@ -25,12 +25,15 @@ def plan(df) -> str:
 
 def test_six_levels_two_shuffles_with_broadcast_directory(spark):
     base = data_dir("sf0.001")
-    p = plan(tb.tabulate_all_levels(read_table(spark, base, "vote_returns"),
-                                    read_table(spark, base, "precincts")))
+    levels = tb.tabulate_all_levels(read_table(spark, base, "vote_returns"), read_table(spark, base, "precincts"))
+    levels.collect()
+    p = plan(levels)
     assert "BroadcastHashJoin LeftOuter" in p
-    assert "Expand" in p
-    tree = p.split("\n\n")[0]
+    assert "Generate (" in p
+    # The plan as it ran: the feed is shuffled once, in packs, then the provinces' sums.
+    tree = p.split("\n\n")[0].split("== Initial Plan ==")[0]
     assert tree.count("- Exchange (") == 2 and tree.count("BroadcastExchange (") == 1
+    assert tree.count("ReusedExchange (") == 1
     assert "ReadSchema: struct<precinct_code:string,contest_code:string,candidate_name:string," \
            "party_code:string,votes_amount:int,under_votes:int,over_votes:int>" in p
 
