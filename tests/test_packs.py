@@ -26,6 +26,7 @@ def test_packs_hold_every_row_once(spark):
 @pytest.mark.parametrize("job, other", [
     (tb.attach_geography, "precincts"),
     (tb.tabulate_all_levels, "precincts"),
+    (lambda feed, _: tb.tally_precincts(feed), "precincts"),
 ])
 def test_the_feed_is_shuffled_in_packs(spark, job, other):
     base = data_dir("sf0.001")
