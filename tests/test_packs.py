@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from canvass.functions.packs import pack, unpack
+from canvass.operators import returns as rt
 from canvass.operators import tabulate as tb
 from canvass.sources.tables import read_table
 from tests.conftest import data_dir
@@ -27,6 +28,8 @@ def test_packs_hold_every_row_once(spark):
     (tb.attach_geography, "precincts"),
     (tb.tabulate_all_levels, "precincts"),
     (lambda feed, _: tb.tally_precincts(feed), "precincts"),
+    (rt.trace_corrections, "upload_batches"),
+    (rt.return_history, "upload_batches"),
 ])
 def test_the_feed_is_shuffled_in_packs(spark, job, other):
     base = data_dir("sf0.001")
