@@ -25,11 +25,9 @@ def test_packs_hold_every_row_once(spark):
 
 
 @pytest.mark.parametrize("job, other", [
-    (tb.attach_geography, "precincts"),
-    (tb.tabulate_all_levels, "precincts"),
+    (tb.attach_geography, "precincts"), (tb.tabulate_all_levels, "precincts"), (rt.latest_returns, "upload_batches"),
+    (rt.trace_corrections, "upload_batches"), (rt.return_history, "upload_batches"),
     (lambda feed, _: tb.tally_precincts(feed), "precincts"),
-    (rt.trace_corrections, "upload_batches"),
-    (rt.return_history, "upload_batches"),
 ])
 def test_the_feed_is_shuffled_in_packs(spark, job, other):
     base = data_dir("sf0.001")
