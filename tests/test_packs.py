@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
 
 from canvass.functions.packs import pack, unpack
+from canvass.operators import integrity as ig
 from canvass.operators import returns as rt
 from canvass.operators import tabulate as tb
 from canvass.sources.tables import read_table
@@ -37,3 +39,13 @@ def test_the_feed_is_shuffled_in_packs(spark, job, other):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "MapInArrow" in p
+
+
+@pytest.mark.parametrize("job, shuffles", [
+    (lambda t: ig.clean_rows(t["vote_returns"], t["precincts"], t["contests"], t["candidates"]), 1),
+])
+def test_checks_and_reports_pack_each_shuffle_of_the_feed(spark, job, shuffles):
+    base = data_dir("sf0.001")
+    names = ("vote_returns", "precincts", "contests", "candidates", "parties")
+    p = plan(job({n: read_table(spark, base, n) for n in names}))
+    assert len(re.findall(r"^\(\d+\) MapInArrow", p, re.M)) == shuffles
