@@ -42,6 +42,7 @@ def test_the_feed_is_shuffled_in_packs(spark, job, other):
 
 
 @pytest.mark.parametrize("job, shuffles", [
+    (lambda t: ig.validate_results(t["vote_returns"], t["precincts"], t["contests"], t["candidates"]), 1),
     (lambda t: ig.clean_rows(t["vote_returns"], t["precincts"], t["contests"], t["candidates"]), 1),
 ])
 def test_checks_and_reports_pack_each_shuffle_of_the_feed(spark, job, shuffles):
