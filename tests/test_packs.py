@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from canvass.functions.packs import pack, unpack
+from canvass.operators import anomalies
 from canvass.operators import integrity as ig
 from canvass.operators import returns as rt
 from canvass.operators import tabulate as tb
@@ -44,6 +45,7 @@ def test_the_feed_is_shuffled_in_packs(spark, job, other):
 @pytest.mark.parametrize("job, shuffles", [
     (lambda t: ig.validate_results(t["vote_returns"], t["precincts"], t["contests"], t["candidates"]), 1),
     (lambda t: ig.clean_rows(t["vote_returns"], t["precincts"], t["contests"], t["candidates"]), 1),
+    (lambda t: anomalies.detect_anomalies(t["vote_returns"], t["precincts"]), 2),
 ])
 def test_checks_and_reports_pack_each_shuffle_of_the_feed(spark, job, shuffles):
     base = data_dir("sf0.001")
