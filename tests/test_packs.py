@@ -10,6 +10,7 @@ import pytest
 from canvass.functions.packs import pack, unpack
 from canvass.operators import anomalies
 from canvass.operators import integrity as ig
+from canvass.operators import reporting as rp
 from canvass.operators import returns as rt
 from canvass.operators import tabulate as tb
 from canvass.sources.tables import read_table
@@ -46,6 +47,7 @@ def test_the_feed_is_shuffled_in_packs(spark, job, other):
     (lambda t: ig.validate_results(t["vote_returns"], t["precincts"], t["contests"], t["candidates"]), 1),
     (lambda t: ig.clean_rows(t["vote_returns"], t["precincts"], t["contests"], t["candidates"]), 1),
     (lambda t: anomalies.detect_anomalies(t["vote_returns"], t["precincts"]), 2),
+    (lambda t: rp.regional_overview(t["vote_returns"], t["precincts"], t["parties"]), 1),
 ])
 def test_checks_and_reports_pack_each_shuffle_of_the_feed(spark, job, shuffles):
     base = data_dir("sf0.001")
