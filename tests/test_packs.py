@@ -13,6 +13,7 @@ from canvass.operators import integrity as ig
 from canvass.operators import reporting as rp
 from canvass.operators import returns as rt
 from canvass.operators import tabulate as tb
+from canvass.schemas import GEO
 from canvass.sources.tables import read_table
 from tests.conftest import data_dir
 from tests.test_plans import plan
@@ -48,6 +49,9 @@ def test_the_feed_is_shuffled_in_packs(spark, job, other):
     (lambda t: ig.clean_rows(t["vote_returns"], t["precincts"], t["contests"], t["candidates"]), 1),
     (lambda t: anomalies.detect_anomalies(t["vote_returns"], t["precincts"]), 2),
     (lambda t: rp.regional_overview(t["vote_returns"], t["precincts"], t["parties"]), 1),
+    (lambda t: rp.current_results(t["vote_returns"].selectExpr(
+        "'national' level", "contest_code", *(f"'' {c}" for c in GEO), "candidate_name", "party_code",
+        "votes_amount total_votes"), rp.reporting_all_levels(t["precincts"], rp.reporting_codes(t["vote_returns"]))), 1),
 ])
 def test_checks_and_reports_pack_each_shuffle_of_the_feed(spark, job, shuffles):
     base = data_dir("sf0.001")
