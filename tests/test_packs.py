@@ -9,6 +9,7 @@ import pytest
 
 from canvass.functions.packs import pack, unpack
 from canvass.operators import anomalies
+from canvass.operators import audit as au
 from canvass.operators import integrity as ig
 from canvass.operators import reporting as rp
 from canvass.operators import returns as rt
@@ -58,3 +59,16 @@ def test_checks_and_reports_pack_each_shuffle_of_the_feed(spark, job, shuffles):
     names = ("vote_returns", "precincts", "contests", "candidates", "parties")
     p = plan(job({n: read_table(spark, base, n) for n in names}))
     assert len(re.findall(r"^\(\d+\) MapInArrow", p, re.M)) == shuffles
+
+
+def test_official_entries_are_shuffled_in_packs(spark):
+    scans = spark.createDataFrame([(1, "m1", *"RPMBS"), (2, "m1", *"RPMBS"), (3, "m2", *"RPMB", None)],
+                                  ["scan_id", "precinct_id", *GEO])
+    level = spark.createDataFrame(
+        [("00390000", *"RPMBS", "B", None, 4), ("00390000", *"RPMBS", "A", "P", 5), ("00390000", *"RPMBT", "A", "P", 9)],
+        f"contest_code string, {', '.join(f'{g} string' for g in GEO)}, candidate_name string, party_code string, "
+        "total_votes bigint")
+    entries = au.official_for_scans(scans, level)
+    assert "MapInArrow" in plan(entries)
+    assert sorted(tuple(r) for r in entries.collect()) == [
+        (scan, "00390000", *entry) for scan in (1, 2) for entry in (("A", "P", 5, 1), ("B", "", 4, 2))]
