@@ -40,6 +40,7 @@ def test_six_levels_two_shuffles_with_broadcast_directory(spark):
 
 def test_level_reads_prune_contest_folders(spark):
     base = data_dir("sf0.001")
+    tabulation.tabulate_all_levels(spark, base)
     p = plan(results.national_leaders(spark, base))
     assert "PartitionFilters: [substring(contest_code" in p and "IN (003,011)" in p
     p = plan(results.results_leaderboard(spark, base, "province", contest="390000",

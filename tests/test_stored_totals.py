@@ -55,6 +55,22 @@ def test_totals_include_returns_added_later(spark):
     assert [r["votes"] for r in board] == [95]
 
 
+def test_queries_store_one_dataset_a_level_and_a_tally_without_contest_folders(spark):
+    base = tempfile.mkdtemp()
+    _add(spark, base, "precincts", {"acm_id": "00000001", "clustered_prec": "00000001", "reg_name": "R"})
+    rows = [_return("1", 10, 1) | {"contest_code": code} for code in ("00390000", "390001")]
+    _add(spark, base, "vote_returns", *rows)
+
+    def stored(df):
+        return sum("contest_code=" in f for f in df.inputFiles()), sorted(map(tuple, df.collect()), key=repr)
+
+    plain = [stored(tabulation.all_levels(spark, base)), stored(tabulation.precinct_tally(spark, base))]
+    assert [folders for folders, _ in plain] == [0, 0]
+    by_contest = [stored(tabulation.tabulate_all_levels(spark, base)), stored(tabulation.tabulate_precincts(spark, base))]
+    assert [folders for folders, _ in by_contest] == [12, 2]
+    assert [rows for _, rows in plain] == [rows for _, rows in by_contest]
+
+
 def test_csv_files_give_the_same_totals_and_must_name_their_columns(spark):
     root = tempfile.mkdtemp()
     with open(f"{root}/results.csv", "w") as f:
