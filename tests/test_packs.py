@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from canvass.functions.packs import pack, unpack
 from canvass.operators import anomalies
@@ -72,3 +73,19 @@ def test_official_entries_are_shuffled_in_packs(spark):
     assert "MapInArrow" in plan(entries)
     assert sorted(tuple(r) for r in entries.collect()) == [
         (scan, "00390000", *entry) for scan in (1, 2) for entry in (("A", "P", 5, 1), ("B", "", 4, 2))]
+
+
+def test_levels_add_and_subtract_packed_rows(spark):
+    """Made-up returns: one is taken back, and a machine is not in the directory."""
+    feed = spark.createDataFrame(
+        [("1", "390000", "A", "P", 7, None, 0, 1), ("1", "390000", "A", "P", 3, None, 0, -1), ("2", "390000", "A", "P", 5, 1, 0, 1)],
+        "precinct_code string, contest_code string, candidate_name string, party_code string, votes_amount int, "
+        "under_votes int, over_votes int, sign int")
+    precincts = spark.createDataFrame(
+        [("00000001", "R", "V", "M", "B", "S")],
+        "clustered_prec string, reg_name string, prv_name string, mun_name string, brgy_name string, pollplace string")
+    placed = tb.place_packs(tb.pack_feed(feed, "sign"), precincts)
+    levels = tb.sum_levels(placed, {"votes": F.col("votes_amount") * F.col("sign"), "rows": F.col("sign")})
+    found = sorted((r["level"], r["reg_name"] or "", r["votes"], r["rows"]) for r in levels.collect())
+    areas = ["barangay", "municipality", "pollplace", "province", "region"]
+    assert found == sorted([("national", "", 9, 1)] + [row for a in areas for row in ((a, "R", 4, 0), (a, "", 5, 1))])
